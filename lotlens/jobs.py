@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.plans import history
+from lotlens.plans import history, machines, workforce
 from lotlens.sources.tables import ParquetSource, plant_sources
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 10, 12, 0, 0)
@@ -90,3 +90,77 @@ def operator_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def machine_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     (h,) = _read(spark, source_dir, "lot_history")
     return history.machine_daily_load(h)
+
+
+# ---------------------------------------------------------------- operators
+
+
+def operator_handover(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    return workforce.operator_handover(h, as_of)
+
+
+def operator_handover_aligned(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    return workforce.operator_handover(h, as_of, aligned_gap=True)
+
+
+def operator_experience(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    return workforce.operator_experience(h, as_of)
+
+
+def operator_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    return workforce.operator_workload(h)
+
+
+# ---------------------------------------------------------------- machines and maintenance
+
+
+def _maintenance(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
+    """Tables of the maintenance system, read through their own source."""
+    _, maintenance_store = plant_sources(source_dir)
+    return [maintenance_store.read(spark, t) for t in tables]
+
+
+def breakdown_event_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    (m,) = _maintenance(spark, source_dir, "maintenance_log")
+    return machines.breakdown_event_minutes(m)
+
+
+def line_downtime(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (m,) = _maintenance(spark, source_dir, "maintenance_log")
+    return machines.line_downtime(m, as_of)
+
+
+def machine_downtime(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log")
+    return machines.machine_downtime(h, mm, m, as_of)
+
+
+def step_machine_downtime(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log")
+    return machines.machine_downtime(h, mm, m, as_of, distinct_steps=True)
+
+
+def machine_downtime_display(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return machines.machine_downtime_display(machine_downtime(spark, source_dir, as_of))
+
+
+def downtime_trend(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (m,) = _maintenance(spark, source_dir, "maintenance_log")
+    return machines.downtime_trend(m, as_of)
+
+
+def maintenance_open_requests(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (m,) = _maintenance(spark, source_dir, "maintenance_log")
+    return machines.maintenance_open_requests(m, as_of)
+
+
+def visits_during_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log")
+    return machines.visits_during_breakdowns(h, mm, m)
