@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.plans import history, machines, workforce
+from lotlens.plans import history, machines, materials, workforce
 from lotlens.sources.tables import ParquetSource, plant_sources
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 10, 12, 0, 0)
@@ -164,3 +164,34 @@ def visits_during_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
     (h,) = _read(spark, source_dir, "lot_history")
     mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log")
     return machines.visits_during_breakdowns(h, mm, m)
+
+
+# ---------------------------------------------------------------- materials
+
+
+def material_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    h, mu = _read(spark, source_dir, "lot_history", "material_usage")
+    return materials.material_trace(h, mu)
+
+
+def material_trace_display(spark: SparkSession, source_dir: str) -> DataFrame:
+    return materials.material_trace_display(material_trace(spark, source_dir))
+
+
+def material_trace_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    return materials.material_trace_wide(material_trace(spark, source_dir))
+
+
+def material_trace_per_step(spark: SparkSession, source_dir: str) -> DataFrame:
+    (mu,) = _read(spark, source_dir, "material_usage")
+    return materials.material_trace_per_step(mu)
+
+
+def batch_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    (mu,) = _read(spark, source_dir, "material_usage")
+    return materials.batch_consistency(mu)
+
+
+def batch_where_used(spark: SparkSession, source_dir: str) -> DataFrame:
+    (mu,) = _read(spark, source_dir, "material_usage")
+    return materials.batch_where_used(mu)

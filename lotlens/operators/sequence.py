@@ -225,3 +225,32 @@ def trailing_sum(
     w = Window.partitionBy(*parts, b).orderBy(micros).rangeBetween(-window_micros, 0)
     summed = own.unionByName(halo).withColumn(out_col, F.sum(value).over(w))
     return summed.where("_own").drop("_own", micros, b)
+
+
+def position_in_group(
+    df: DataFrame, keys: Sequence[str], order_col: str, out_col: str = "position", blocks: int = 1024
+) -> DataFrame:
+    """Add the 1-based position of each row within ``keys`` by a unique numeric ``order_col``.
+
+    The value range of ``order_col`` is cut into ``blocks`` equal blocks; positions are numbered
+    inside (group, block) and offset by the row counts of the group's earlier blocks, so a group
+    holding a large share of all rows is still numbered by many tasks.
+    """
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return df.withColumn(out_col, F.lit(None).cast("int"))
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    width = max(1, (hi - lo) // blocks + 1)
+    b = "_block"
+    keys = list(keys)
+    data = df.withColumn(b, F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    w = Window.partitionBy(*keys, b).orderBy(order_col)
+    local = data.withColumn("_local", F.row_number().over(w))
+    counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
+    wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
+    return (
+        local.join(offsets, [*keys, b], "left")
+        .withColumn(out_col, (F.col("_local") + F.col("_before")).cast("int"))
+        .drop("_local", "_before", b)
+    )
