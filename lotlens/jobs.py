@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.plans import history, machines, materials, workforce
+from lotlens.plans import defects, history, machines, materials, workforce
 from lotlens.sources.tables import ParquetSource, plant_sources
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 10, 12, 0, 0)
@@ -195,3 +195,76 @@ def batch_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_where_used(spark: SparkSession, source_dir: str) -> DataFrame:
     (mu,) = _read(spark, source_dir, "material_usage")
     return materials.batch_where_used(mu)
+
+
+# ---------------------------------------------------------------- defects
+
+
+def defect_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    return defects.defect_normalize(d)
+
+
+def defect_breakdown(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    return defects.defect_breakdown(d, as_of)
+
+
+def defect_breakdown_corrected(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    return defects.defect_breakdown(d, as_of, own_quantity=True, keep_null_keys=True)
+
+
+def defect_breakdown_display(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return defects.defect_breakdown_display(defect_breakdown(spark, source_dir, as_of))
+
+
+def defect_ratio(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    return defects.defect_ratio(d, as_of)
+
+
+def defect_mode_ranking(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    return defects.defect_mode_ranking(d, as_of)
+
+
+def machine_defect_rate(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    return defects.machine_defect_rate(d, as_of)
+
+
+def customer_defect_rate(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    return defects.customer_defect_rate(d, as_of)
+
+
+def process_defect_summary(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    return defects.process_defect_summary(d, as_of)
+
+
+def operator_defect_rate(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    h, d = _read(spark, source_dir, "lot_history", "defect_log")
+    return defects.operator_defect_rate(h, d, as_of)
+
+
+def batch_defect_rate(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    mu, d = _read(spark, source_dir, "material_usage", "defect_log")
+    return defects.batch_defect_rate(mu, d, as_of)
+
+
+def previous_lot_defect_link(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    h, d = _read(spark, source_dir, "lot_history", "defect_log")
+    return defects.previous_lot_defect_link(h, d, as_of)
+
+
+def line_downtime_defect_link(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    h, d = _read(spark, source_dir, "lot_history", "defect_log")
+    mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log")
+    return defects.line_downtime_defect_link(h, mm, m, d, as_of)
+
+
+def approx_heavy_defect_modes(spark: SparkSession, source_dir: str) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    return defects.heavy_defect_modes(d)
