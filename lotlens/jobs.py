@@ -13,7 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.plans import defects, history, machines, materials, workforce
+from lotlens.plans import defects, history, machines, materials, quality, requests, scorecard, workforce
+from lotlens.sources.sinks import write_and_reload, write_table
+from lotlens.sources.storage import job_dir
 from lotlens.sources.tables import ParquetSource, plant_sources
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 10, 12, 0, 0)
@@ -42,9 +44,11 @@ def process_sequence(spark: SparkSession, source_dir: str, as_of: dt.datetime =
     return history.process_sequence(h, as_of)
 
 
-def lot_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+def lot_overview(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the overview table (partitioned by department, replaced on rerun) and returns it."""
     h, p, t = _read(spark, source_dir, "lot_history", "process_master", "lot_type_master")
-    return history.lot_overview(h, p, t)
+    path = output or job_dir(spark, "lot_overview", source_dir)
+    return write_and_reload(history.lot_overview(h, p, t), path)
 
 
 def wait_bottleneck(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,3 +272,52 @@ def line_downtime_defect_link(spark: SparkSession, source_dir: str, as_of: dt.da
 def approx_heavy_defect_modes(spark: SparkSession, source_dir: str) -> DataFrame:
     (d,) = _read(spark, source_dir, "defect_log")
     return defects.heavy_defect_modes(d)
+
+
+# ---------------------------------------------------------------- requests and checks
+
+
+def request_validation(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Labels every request; missing and malformed ones are also written to a quarantine table."""
+    (r,) = _read(spark, source_dir, "lot_requests")
+    validated = requests.validate_requests(r)
+    path = quarantine or job_dir(spark, "request_quarantine", source_dir)
+    requests.rejected(validated).write.mode("overwrite").parquet(path)
+    return validated
+
+
+def table_routing(spark: SparkSession, source_dir: str) -> DataFrame:
+    (r,) = _read(spark, source_dir, "lot_requests")
+    return requests.table_routing(r)
+
+
+def requested_lot_overview(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Validates requests, quarantines rejected ones, logs per request whether its lot was found,
+    and returns the overview rows of the requested lots."""
+    r, h, p, t = _read(spark, source_dir, "lot_requests", "lot_history", "process_master", "lot_type_master")
+    root = output or job_dir(spark, "requested_lot_overview", source_dir)
+    validated = requests.validate_requests(r)
+    requests.rejected(validated).write.mode("overwrite").parquet(f"{root}/quarantine")
+    overview, log = requests.requested_lot_overview(validated, h, p, t)
+    log.write.mode("overwrite").parquet(f"{root}/request_log")
+    return overview
+
+
+def master_coverage_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    h, p, t = _read(spark, source_dir, "lot_history", "process_master", "lot_type_master")
+    (mm,) = _maintenance(spark, source_dir, "machine_master")
+    return quality.master_coverage_check(h, p, t, mm)
+
+
+# ---------------------------------------------------------------- scorecard
+
+
+def lot_scorecard(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Writes the scorecard table (partitioned by department) and returns it."""
+    h, mu, d = _read(spark, source_dir, "lot_history", "material_usage", "defect_log")
+    mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log")
+    card = scorecard.lot_scorecard(h, mm, m, mu, d, as_of)
+    path = output or job_dir(spark, "lot_scorecard", source_dir)
+    return write_and_reload(card, path)
