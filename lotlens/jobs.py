@@ -13,7 +13,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.plans import defects, history, machines, materials, quality, requests, scorecard, workforce
+from lotlens.plans import (
+    defects,
+    estimates,
+    export,
+    history,
+    ingest,
+    machines,
+    materials,
+    quality,
+    requests,
+    scorecard,
+    workforce,
+)
 from lotlens.sources.sinks import write_and_reload, write_table
 from lotlens.sources.storage import job_dir
 from lotlens.sources.tables import ParquetSource, plant_sources
@@ -321,3 +333,63 @@ def lot_scorecard(
     card = scorecard.lot_scorecard(h, mm, m, mu, d, as_of)
     path = output or job_dir(spark, "lot_scorecard", source_dir)
     return write_and_reload(card, path)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_lots_per_process_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    return estimates.approx_lots_per_process_day(h)
+
+
+def wait_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    return estimates.wait_time_quantiles(h)
+
+
+def batch_linked_lot_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    (mu,) = _read(spark, source_dir, "material_usage")
+    return materials.batch_linked_lot_groups(mu)
+
+
+# ---------------------------------------------------------------- curated tables and export
+
+ALL_TABLES = (
+    "lot_history",
+    "process_master",
+    "lot_type_master",
+    "material_usage",
+    "defect_log",
+)
+MAINTENANCE_TABLES = ("machine_master", "maintenance_log")
+
+
+def visit_ingest(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the curated history (partitioned by department) and its quarantine; returns the
+    curated table."""
+    (h,) = _read(spark, source_dir, "lot_history")
+    root = output or job_dir(spark, "visit_ingest", source_dir)
+    curated, quarantined = ingest.visit_ingest(h)
+    quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return write_and_reload(curated, f"{root}/curated")
+
+
+def history_incremental_upsert(
+    spark: SparkSession, source_dir: str, state_dir: str | None = None, batches: int = 8
+) -> DataFrame:
+    """Merges lot_history into the curated table batch by batch, resuming after the last
+    committed batch; returns the curated table."""
+    (h,) = _read(spark, source_dir, "lot_history")
+    state = state_dir or job_dir(spark, "history_incremental_upsert", source_dir)
+    return ingest.history_incremental_upsert(spark, h, state, batches)
+
+
+def report_export(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Writes the seven lot reports under ``output`` and returns the manifest of rows written."""
+    tables = dict(zip(ALL_TABLES, _read(spark, source_dir, *ALL_TABLES)))
+    tables.update(zip(MAINTENANCE_TABLES, _maintenance(spark, source_dir, *MAINTENANCE_TABLES)))
+    root = output or job_dir(spark, "report_export", source_dir)
+    return export.report_export(spark, tables, as_of, root)

@@ -156,3 +156,21 @@ def batch_where_used(materials: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("material_part")).alias("parts"),
         F.array_sort(F.collect_set("department")).alias("departments"),
     )
+
+
+def batch_linked_lot_groups(materials: DataFrame) -> DataFrame:
+    """Traceability families: lots linked by a common supplier batch, directly or through other
+    lots.  Per lot with a batch use: the family's smallest member (department, then lot_no) and
+    the family size."""
+    from lotlens.operators.components import linked_components
+
+    edges = batch_uses(materials).select(F.struct(*LOT).alias("lot"), "batch")
+    comp = linked_components(edges, "lot", "batch")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comp.join(sizes, "component").select(
+        F.col("lot.department").alias("department"),
+        F.col("lot.lot_no").alias("lot_no"),
+        F.col("component.department").alias("group_department"),
+        F.col("component.lot_no").alias("group_lot_no"),
+        "group_size",
+    )
