@@ -26,7 +26,8 @@ from lotlens.plans import (
     scorecard,
     workforce,
 )
-from lotlens.sources.sinks import write_and_reload, write_table
+from lotlens.sources.sinks import write_and_reload
+from lotlens.streaming import maintained
 from lotlens.sources.storage import job_dir
 from lotlens.sources.tables import ParquetSource, plant_sources
 
@@ -393,3 +394,33 @@ def report_export(
     tables.update(zip(MAINTENANCE_TABLES, _maintenance(spark, source_dir, *MAINTENANCE_TABLES)))
     root = output or job_dir(spark, "report_export", source_dir)
     return export.report_export(spark, tables, as_of, root)
+
+
+# ---------------------------------------------------------------- streams
+# ``source_dir`` is the landing folder; files named after the table arrive there.
+
+
+def breakdown_stream_totals(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or job_dir(spark, "breakdown_stream_totals", source_dir)
+    return maintained.breakdown_stream_totals(spark, source_dir, state)
+
+
+def defect_stream_totals(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or job_dir(spark, "defect_stream_totals", source_dir)
+    return maintained.defect_stream_totals(spark, source_dir, state)
+
+
+def overview_stream_upsert(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    p, t = _read(spark, source_dir, "process_master", "lot_type_master")
+    state = state_dir or job_dir(spark, "overview_stream_upsert", source_dir)
+    return maintained.overview_stream_upsert(spark, source_dir, state, p, t)
+
+
+def request_stream_validation(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or job_dir(spark, "request_stream_validation", source_dir)
+    return maintained.request_stream_validation(spark, source_dir, state)
+
+
+def breakdown_stream_watermarked(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = state_dir or job_dir(spark, "breakdown_stream_watermarked", source_dir)
+    return maintained.breakdown_stream_watermarked(spark, source_dir, state)
