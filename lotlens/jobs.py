@@ -21,11 +21,13 @@ from lotlens.plans import (
     ingest,
     machines,
     materials,
+    models,
     quality,
     requests,
     scorecard,
     workforce,
 )
+from lotlens.operators import reshape
 from lotlens.sources.sinks import write_and_reload
 from lotlens.streaming import maintained
 from lotlens.sources.storage import job_dir
@@ -424,3 +426,26 @@ def request_stream_validation(spark: SparkSession, source_dir: str, state_dir: s
 def breakdown_stream_watermarked(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     state = state_dir or job_dir(spark, "breakdown_stream_watermarked", source_dir)
     return maintained.breakdown_stream_watermarked(spark, source_dir, state)
+
+
+# ---------------------------------------------------------------- learned reports
+
+
+def defect_risk_scoring(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, model_path: str | None = None
+) -> DataFrame:
+    """Trains on runs before ``as_of`` minus 30 days, saves the model and scores later runs."""
+    h, mu, d = _read(spark, source_dir, "lot_history", "material_usage", "defect_log")
+    path = model_path or job_dir(spark, "defect_risk_model", source_dir)
+    return models.defect_risk_scoring(h, mu, d, as_of, model_path=path)
+
+
+def line_breakdown_forecast(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (m,) = _maintenance(spark, source_dir, "maintenance_log")
+    return models.line_breakdown_forecast(m, as_of)
+
+
+def drop_empty_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The per-visit material rows without the columns that are NULL in every row."""
+    h, mu = _read(spark, source_dir, "lot_history", "material_usage")
+    return reshape.drop_empty_columns(materials.material_rows_per_visit(h, mu))

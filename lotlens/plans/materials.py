@@ -174,3 +174,13 @@ def batch_linked_lot_groups(materials: DataFrame) -> DataFrame:
         F.col("component.lot_no").alias("group_lot_no"),
         "group_size",
     )
+
+
+def material_rows_per_visit(history: DataFrame, materials: DataFrame) -> DataFrame:
+    """Every visit with each ``Material`` row of its step and all four batch columns (a visit of
+    a step without materials keeps one row of NULLs)."""
+    visits = history.select(*STEP, F.col("row_id").alias("visit_row_id"))
+    mats = material_rows(materials).select(
+        *STEP, F.col("row_id").alias("material_row_id"), "material_part", "material_desc", *BATCH_COLUMNS
+    )
+    return visits.join(mats, STEP, "left")
