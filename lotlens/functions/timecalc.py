@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -38,9 +37,26 @@ def since(col: str | Column, start: dt.datetime) -> Column:
 
 
 def epoch_micros(col: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock timestamp, as a long."""
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, as a long.
+
+    Built from the calendar fields of the value itself (date, hour, minute, seconds with
+    fraction), so the result never depends on the session time zone or its daylight-saving
+    shifts, which a difference of zoned timestamps would.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), c)
+    days = F.unix_date(F.to_date(c)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end``."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
@@ -51,7 +67,7 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    micros = F.timestamp_diff("MICROSECOND", s, e).cast("decimal(20,0)")
+    micros = micros_between(s, e).cast("decimal(20,0)")
     return F.round(micros / F.lit(_MICROS_PER_HOUR).cast("decimal(11,0)"), 2).cast("decimal(20,2)")
 
 

@@ -2,7 +2,7 @@
 
 Plant records are ordered by several keys with NULLs placed explicitly, and ``row_id`` last so
 that no two records tie.  The same order is needed in two shapes: as window ``orderBy`` columns
-and as a single struct that ``max``/``max_by`` can compare, which turns "latest row per group"
+and as a single struct that ``max`` can compare, which turns "latest row per group"
 into an aggregation with map-side partial results instead of a window over the whole group.
 """
 

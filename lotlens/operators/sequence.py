@@ -54,9 +54,11 @@ def previous_in_sequence(
     w = Window.partitionBy(*parts, b).orderBy(*window_order(order))
     with_prev = data.withColumn(out_col, F.lag(carried).over(w))
 
-    last_in_bucket = data.groupBy(*parts, b).agg(F.max_by(carried, order_struct(order)).alias("_last"))
+    last_in_bucket = data.groupBy(*parts, b).agg(
+        F.max(F.struct(order_struct(order).alias("k"), carried.alias("v"))).alias("_last")
+    )
     wb = Window.partitionBy(*parts).orderBy(b)
-    carry = last_in_bucket.select(*parts, b, F.lag("_last").over(wb).alias("_carry"))
+    carry = last_in_bucket.select(*parts, b, F.lag("_last.v").over(wb).alias("_carry"))
 
     # Only each bucket's first row needs the carry; the others already have their predecessor.
     firsts = (
@@ -128,8 +130,8 @@ def asof_last(
     # their own bucket.
     ev_b = ev.withColumn(b, time_bucket("_t", bucket_micros))
     bucket_last = ev_b.groupBy(*by, b).agg(
-        F.max_by("_payload", F.struct("_t", "_ord")).alias("_last")
-    )
+        F.max(F.struct(F.struct("_t", "_ord").alias("k"), F.col("_payload").alias("v"))).alias("_m")
+    ).select(*by, b, F.col("_m.v").alias("_last"))
     probe_buckets = filled.where(F.col("_in_bucket").isNull()).select(*by, b).distinct()
     buckets = bucket_last.unionByName(
         probe_buckets.withColumn("_last", F.lit(None).cast(bucket_last.schema["_last"].dataType))

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import days_to_hours, days_to_hours_exact, display_time, status_label
-from lotlens.functions.timecalc import calendar_cutoff, day_of, hours_between, hours_between_literal, since, ts_literal
+from lotlens.functions.timecalc import (
+    calendar_cutoff,
+    day_of,
+    hours_between,
+    hours_between_literal,
+    micros_between,
+    since,
+    ts_literal,
+)
 from lotlens.operators.joins import broadcast_if_small
 from lotlens.operators.latest import latest_per_group
 from lotlens.operators.ordering import VISIT_RECENCY, VISIT_SEQUENCE, Key, order_struct, window_order
@@ -235,7 +243,7 @@ def lot_lead_time(history: DataFrame) -> DataFrame:
         F.max("start_ts").alias("last_start"),
         F.count_distinct("process_code").alias("steps"),
         F.count(F.lit(1)).alias("visits"),
-        F.max_by("status_code", order_struct([Key("start_ts", False), Key("row_id", False)])).alias("_status"),
+        F.max(F.struct(order_struct([Key("start_ts", False), Key("row_id", False)]), F.col("status_code"))).alias("_last"),
     )
     return agg.select(
         *LOT,
@@ -244,7 +252,7 @@ def lot_lead_time(history: DataFrame) -> DataFrame:
         hours_between("first_start", "last_start").alias("lead_time_hr"),
         "steps",
         "visits",
-        status_label("_status").alias("status_last"),
+        status_label(F.col("_last.status_code")).alias("status_last"),
     )
 
 
@@ -308,7 +316,7 @@ def late_visit_report(history: DataFrame, threshold_hr: float = 1.0, bucket_rows
     )
     threshold_micros = int(threshold_hr * 3_600_000_000)
     late = seen.where(
-        F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("seen_max")) > F.lit(threshold_micros)
+        micros_between("start_ts", "seen_max") > F.lit(threshold_micros)
     )
     return late.select(
         "row_id",

@@ -148,12 +148,20 @@ def batch_consistency(materials: DataFrame) -> DataFrame:
 
 
 def batch_where_used(materials: DataFrame) -> DataFrame:
-    """Per batch: lots and steps that used it, and the sorted distinct parts and departments."""
-    uses = batch_uses(materials)
-    return uses.groupBy("batch").agg(
-        F.count_distinct(*LOT).alias("lots"),
-        F.count_distinct(*STEP).alias("steps"),
-        F.array_sort(F.collect_set("material_part")).alias("parts"),
+    """Per batch: lots and steps that used it, and the sorted distinct parts and departments.
+
+    Uses are first reduced to one row per (batch, step) and then per (batch, lot), so every count
+    is a plain count and a widely used batch is summed from map-side partial results.
+    """
+    per_step = batch_uses(materials).groupBy("batch", *STEP).agg(F.collect_set("material_part").alias("_parts"))
+    per_lot = per_step.groupBy("batch", *LOT).agg(
+        F.count(F.lit(1)).alias("_steps"),
+        F.array_distinct(F.flatten(F.collect_list("_parts"))).alias("_parts"),
+    )
+    return per_lot.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.sum("_steps").alias("steps"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_parts")))).alias("parts"),
         F.array_sort(F.collect_set("department")).alias("departments"),
     )
 

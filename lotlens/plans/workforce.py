@@ -74,11 +74,13 @@ def operator_handover(
         strict=True,
     ).where(F.col("run").isNotNull())
     winner = matched.groupBy(*STEP).agg(
-        F.max_by(
-            F.struct("emp_code", "run", "step_ts"),
-            F.struct(F.col("run.start_ts"), F.col("run.row_id")),
-        ).alias("w")
-    )
+        F.max(
+            F.struct(
+                F.struct(F.col("run.start_ts"), F.col("run.row_id")).alias("k"),
+                F.struct("emp_code", "run", "step_ts").alias("w"),
+            )
+        ).alias("_best")
+    ).select(*STEP, "_best.w")
     previous_date = F.col("w.run.start_ts") if aligned_gap else F.col("w.run.before_ts")
     out = winner.select(
         "department",
