@@ -10,7 +10,7 @@ import pytest
 from lotlens import jobs
 from lotlens.plans import reference_sql, reports_with_sql
 
-from conftest import assert_same_rows, duckdb_for
+from test_support import assert_same_rows, duckdb_for
 
 
 @pytest.mark.parametrize("name", reports_with_sql())

@@ -17,7 +17,7 @@ from lotlens.plans import reference_sql
 from lotlens.sources.tables import ParquetSource
 from lotlens.streaming import maintained
 
-from conftest import assert_same_rows, duckdb_for
+from test_support import assert_same_rows, duckdb_for
 
 
 def _cut(source_dir: str, table: str, out: Path, pieces: int, reverse: bool = False) -> list[Path]:
