@@ -60,15 +60,10 @@ def previous_in_sequence(
     wb = Window.partitionBy(*parts).orderBy(b)
     carry = last_in_bucket.select(*parts, b, F.lag("_last.v").over(wb).alias("_carry"))
 
-    # Only each bucket's first row needs the carry; the others already have their predecessor.
-    firsts = (
-        with_prev.where(F.col(out_col).isNull())
-        .drop(out_col)
-        .join(carry, [*parts, b], "left")
-        .withColumnRenamed("_carry", out_col)
-    )
-    rest = with_prev.where(F.col(out_col).isNotNull())
-    return rest.unionByName(firsts).drop(b)
+    # A bucket's first row has no predecessor inside the bucket; it takes the carry.  The carry
+    # table has one row per non-empty bucket and joins on the keys the window is partitioned by.
+    joined = with_prev.join(carry, [*parts, b], "left")
+    return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.col("_carry"))).drop("_carry", b)
 
 
 def asof_last(
@@ -127,12 +122,12 @@ def asof_last(
     )
 
     # Last event of every earlier non-empty bucket, for probes with no event before them in
-    # their own bucket.
+    # their own bucket.  One row per non-empty bucket of either side.
     ev_b = ev.withColumn(b, time_bucket("_t", bucket_micros))
     bucket_last = ev_b.groupBy(*by, b).agg(
         F.max(F.struct(F.struct("_t", "_ord").alias("k"), F.col("_payload").alias("v"))).alias("_m")
     ).select(*by, b, F.col("_m.v").alias("_last"))
-    probe_buckets = filled.where(F.col("_in_bucket").isNull()).select(*by, b).distinct()
+    probe_buckets = pr.select(*by, time_bucket("_t", bucket_micros).alias(b)).distinct()
     buckets = bucket_last.unionByName(
         probe_buckets.withColumn("_last", F.lit(None).cast(bucket_last.schema["_last"].dataType))
     )
@@ -144,15 +139,9 @@ def asof_last(
         .where(F.col("_last").isNull())
         .select(*by, b, "_carry")
     )
-    matched = filled.where(F.col("_in_bucket").isNotNull()).select(
-        "_probe", F.col("_in_bucket").alias(out_col)
-    )
-    carried = (
-        filled.where(F.col("_in_bucket").isNull())
-        .join(carry, [*by, b], "left")
-        .select("_probe", F.col("_carry").alias(out_col))
+    both = filled.join(carry, [*by, b], "left").select(
+        "_probe", F.coalesce(F.col("_in_bucket"), F.col("_carry")).alias(out_col)
     )
-    both = matched.unionByName(carried)
     return both.select(*[F.col(f"_probe.{c}").alias(c) for c in probe_cols], out_col)
 
 

@@ -347,3 +347,24 @@ def machine_daily_load(history: DataFrame) -> DataFrame:
         F.count_distinct("lot_no").alias("lots"),
         F.sum(days_to_hours_exact("actual_days")).cast("decimal(38,6)").alias("actual_hr"),
     )
+
+
+def select_processes(df: DataFrame, codes: list[str]) -> DataFrame:
+    """Keep rows of the given process codes, compared as text."""
+    return df.where(F.col("process_code").isin(*codes))
+
+
+def select_department(df: DataFrame, department: str) -> DataFrame:
+    """Keep rows of one department, given in any case."""
+    return df.where(F.col("department") == F.upper(F.lit(department)))
+
+
+def drop_placeholder_rows(df: DataFrame, column: str, text: str) -> DataFrame:
+    """Drop rows whose ``column`` equals ``text``; NULLs are kept (a plain ``!=`` would drop them)."""
+    return df.where(~F.col(column).eqNullSafe(F.lit(text)))
+
+
+def order_by_process(df: DataFrame) -> DataFrame:
+    """Presentation order of a lot report: lot, then process code as text."""
+    keys = [c for c in ("department", "lot_no", "current_lotno", "current_op_lotno") if c in df.columns]
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys], F.col("process_code").asc_nulls_last())

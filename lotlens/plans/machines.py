@@ -63,18 +63,26 @@ def machine_downtime(
     as_of: dt.datetime,
     lookback_days: int = DOWNTIME_LOOKBACK_DAYS,
     distinct_steps: bool = False,
+    lots: DataFrame | None = None,
 ) -> DataFrame:
     """Per visit (every visit, no deduplication, no time limit): its machine's line and that
     line's breakdown figures over the look-back.  A machine missing from the master gives one
     row with NULL line and figures; a line without breakdowns gets NULL figures, not zero.
 
-    With ``distinct_steps`` visits are first reduced to distinct (lot step, machine).
+    With ``distinct_steps`` visits are first reduced to distinct (lot step, machine).  With
+    ``lots`` (department, lot_no) only those lots' visits are reported, and the maintenance log is
+    first cut to the lines of their machines, so only those lines are aggregated.
     """
+    if lots is not None:
+        history = history.join(lots.select("department", "lot_no").distinct(), ["department", "lot_no"], "left_semi")
     if distinct_steps:
         visits = history.select("department", "lot_no", "process_code", "machine_name").distinct()
     else:
         visits = history.select("row_id", "department", "lot_no", "process_code", "machine_name")
     lines = machine_lines(machines)
+    if lots is not None:
+        their_lines = visits.join(lines, MACHINE_KEY).select("lineinfo_id").distinct()
+        maintenance = maintenance.join(their_lines, "lineinfo_id", "left_semi")
     stats = line_downtime(maintenance, as_of, lookback_days)
     joined = visits.join(lines, MACHINE_KEY, "left").join(stats, "lineinfo_id", "left")
     head = [] if distinct_steps else ["row_id"]

@@ -7,18 +7,17 @@ compared as data, never pasted into query text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import upper_key
 from lotlens.operators.joins import broadcast_if_small
 from lotlens.sources.schemas import LOT
+from lotlens.sources.tables import SUFFIXED_HISTORY_DEPARTMENTS
 
 VALID, MISSING, MALFORMED = "valid", "missing", "malformed"
 
-# Departments whose history tables carry an ``A`` suffix, and the department whose defects live
-# in a separately named table.
-SUFFIXED_HISTORY_DEPARTMENTS = ("MT600", "MT700")
+# The department whose defects live in a separately named table.
 SPECIAL_DEFECT_DEPARTMENT = "MT600"
 
 # Upper-cased keys: a lot is ASCII letters and digits with at least one of each; a department is
@@ -28,7 +27,7 @@ _LOT_CHARS = r"^[A-Z0-9]+\z"
 _DEPARTMENT = r"^MT[A-Z0-9]+\z"
 
 
-def _blank(c: str) -> F.Column:
+def _blank(c: str) -> Column:
     return F.col(c).isNull() | (F.col(c) == F.lit(""))
 
 

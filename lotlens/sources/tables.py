@@ -10,7 +10,7 @@ drifting file or database type fails loudly instead of changing results.
 * ``JdbcSource``: a relational database, read in parallel ranges of a numeric column.
 
 Each source can rename stored columns to ours (``column_map``) and add literal columns, which is
-how department-specific tables are conformed before they are unioned (see ``routing``).
+how department-specific tables are conformed before they are unioned (``DepartmentTables``).
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ class ParquetSource(TableSource):
         return f"{self.base_path.rstrip('/')}/{table}{self.suffix}"
 
     def _raw(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-        if table in self.column_maps:
+        if table in self.column_maps or table not in TABLE_SCHEMAS:
             return spark.read.parquet(self.path(table))
         # Declared schema: no inference pass over the files, and type drift fails the scan.
         return spark.read.schema(schema).parquet(self.path(table))
@@ -135,3 +135,46 @@ def plant_sources(source_dir: str) -> tuple[ParquetSource, ParquetSource]:
     another store (for example a ``JdbcSource``) changes nothing else in the reports.
     """
     return ParquetSource(base_path=source_dir), ParquetSource(base_path=source_dir)
+
+
+# Departments whose history tables carry an ``A`` suffix in a per-department layout.
+SUFFIXED_HISTORY_DEPARTMENTS = ("MT600", "MT700")
+
+
+def history_prefix(department: str) -> str:
+    """Table prefix of a department's history tables: upper-cased, ``A`` appended for the
+    departments whose tables carry that suffix."""
+    key = department.upper()
+    return f"{key}A" if key in SUFFIXED_HISTORY_DEPARTMENTS else key
+
+
+@dataclass(frozen=True)
+class DepartmentTables(TableSource):
+    """One stored table per department, read as one table with a ``department`` column.
+
+    ``names`` maps (table, department) to the stored name, e.g.
+    ``("lot_history", "MT600") -> "MT600A_PTH0001"``; ``inner`` reads each stored table (its
+    column maps rename stored columns) and ``department`` is added as a literal.  The union is a
+    plain ``unionByName``: each department's scan keeps its own filter and column pruning.
+    """
+
+    inner: TableSource | None = None
+    names: Mapping[tuple[str, str], str] = field(default_factory=dict)
+    departments: tuple[str, ...] = ()
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        schema = TABLE_SCHEMAS[table]
+        parts = []
+        for dept in self.departments:
+            stored = self.names.get((table, dept.upper()), self.names.get((table, dept)))
+            if stored is None:
+                continue
+            raw = self.inner._raw(spark, stored, schema) if self.inner else spark.table(stored)
+            column_map = (self.inner.column_maps if self.inner else self.column_maps).get(table)
+            parts.append(conform_columns(raw, schema, column_map, literals={"department": dept.upper()}))
+        if not parts:
+            return spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out

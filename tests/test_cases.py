@@ -317,3 +317,43 @@ def test_unknown_lot_gives_empty_typed_results(spark):
     empty = (frame(spark, PROCESS_MASTER, []), frame(spark, LOT_TYPE_MASTER, []))
     out = history.select_lots(history.lot_overview(h, *empty), lots)
     assert out.count() == 0 and out.columns == history.OVERVIEW_COLUMNS
+
+
+def test_department_tables_are_read_as_one(spark, tmp_path):
+    from lotlens.sources.tables import DepartmentTables, ParquetSource, history_prefix
+
+    # Made-up per-department process masters stored under coded column names.
+    for dept, name in (("MT600", "STEP_A"), ("MT300", "STEP_B")):
+        spark.createDataFrame([("0010", name)], "NOC0008 string, DHC0013 string").write.parquet(
+            str(tmp_path / f"{history_prefix(dept)}_PTM0014.parquet")
+        )
+    inner = ParquetSource(
+        base_path=str(tmp_path),
+        column_maps={"process_master": {"process_code": "NOC0008", "process_name": "DHC0013"}},
+    )
+    src = DepartmentTables(
+        inner=inner,
+        names={("process_master", d): f"{history_prefix(d)}_PTM0014" for d in ("MT600", "MT300")},
+        departments=("mt600", "MT300"),
+    )
+    got = sorted(tuple(r) for r in src.read(spark, "process_master").collect())
+    assert got == [("MT300", "0010", "STEP_B"), ("MT600", "0010", "STEP_A")]
+    assert history_prefix("mt700") == "MT700A" and history_prefix("MT810") == "MT810"
+
+
+def test_machine_downtime_for_selected_lots_equals_filtered(spark, sf_small):
+    from lotlens import jobs
+    from lotlens.sources.tables import ParquetSource
+
+    src = ParquetSource(base_path=sf_small)
+    h, mm, m = (src.read(spark, t) for t in ("lot_history", "machine_master", "maintenance_log"))
+    lots = h.select("department", "lot_no").distinct().orderBy("department", "lot_no").limit(3)
+    picked = machines.machine_downtime(h, mm, m, jobs.DEFAULT_AS_OF, lots=lots)
+    full = machines.machine_downtime(h, mm, m, jobs.DEFAULT_AS_OF).join(lots, ["department", "lot_no"], "left_semi")
+    full = full.select(*picked.columns)
+    assert sorted(map(tuple, picked.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_placeholder_filter_keeps_nulls(spark):
+    df = spark.createDataFrame([("x",), (None,), ("--- No Material data ---",)], "p string")
+    assert sorted(r["p"] or "" for r in history.drop_placeholder_rows(df, "p", "--- No Material data ---").collect()) == ["", "x"]
