@@ -54,6 +54,11 @@ def epoch_micros(col: str | Column) -> Column:
     )
 
 
+def floor_div(value: Column, divisor: int) -> Column:
+    """Exact ``floor(value / divisor)`` of a long, as a long (decimal division, no rounding)."""
+    return F.floor(value.cast("decimal(20,0)") / F.lit(divisor).cast("decimal(20,0)")).cast("long")
+
+
 def micros_between(start: str | Column, end: str | Column) -> Column:
     """Wall-clock microseconds from ``start`` to ``end``."""
     return epoch_micros(end) - epoch_micros(start)
@@ -77,7 +82,7 @@ def hours_between_literal(start: str | Column, end: dt.datetime) -> Column:
 
 def whole_seconds(col: str | Column) -> Column:
     """Seconds since the epoch with the fraction of a second dropped (floor)."""
-    return F.floor(epoch_micros(col) / F.lit(1_000_000)).cast("long")
+    return floor_div(epoch_micros(col), 1_000_000)
 
 
 def outage_minutes(requested: str | Column, recovered: str | Column) -> Column:

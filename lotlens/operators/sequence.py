@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.timecalc import epoch_micros
+from lotlens.functions.timecalc import epoch_micros, floor_div
 from lotlens.operators.ordering import Key, order_struct, window_order
 
 HOUR_MICROS = 3_600_000_000
@@ -29,7 +29,7 @@ HOUR_MICROS = 3_600_000_000
 
 def time_bucket(ts: str | Column, bucket_micros: int = HOUR_MICROS) -> Column:
     """Bucket number of a timestamp: whole ``bucket_micros`` intervals since the epoch."""
-    return F.floor(epoch_micros(ts) / F.lit(bucket_micros)).cast("long")
+    return floor_div(epoch_micros(ts), bucket_micros)
 
 
 def previous_in_sequence(
@@ -162,7 +162,7 @@ def running_count_before(
     b = "_bucket"
     parts = list(partition_cols)
     micros = "_micros"
-    data = df.withColumn(micros, epoch_micros(ts)).withColumn(b, F.floor(F.col(micros) / F.lit(bucket_micros)).cast("long"))
+    data = df.withColumn(micros, epoch_micros(ts)).withColumn(b, floor_div(F.col(micros), bucket_micros))
 
     w = Window.partitionBy(*parts, b).orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     local = data.withColumn("_n_local", F.count(F.lit(1)).over(w)).withColumn("_last_local", F.max(ts).over(w))
@@ -205,7 +205,7 @@ def trailing_sum(
     b = "_bucket"
     parts = list(partition_cols)
     micros = "_micros"
-    data = df.withColumn(micros, epoch_micros(ts)).withColumn(b, F.floor(F.col(micros) / F.lit(bucket_micros)).cast("long"))
+    data = df.withColumn(micros, epoch_micros(ts)).withColumn(b, floor_div(F.col(micros), bucket_micros))
     own = data.withColumn("_own", F.lit(True))
     # Halo: rows near the end of a bucket are copied into the next bucket as context only.
     halo = (
@@ -234,7 +234,7 @@ def position_in_group(
     width = max(1, (hi - lo) // blocks + 1)
     b = "_block"
     keys = list(keys)
-    data = df.withColumn(b, F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    data = df.withColumn(b, floor_div(F.col(order_col) - F.lit(lo), width))
     w = Window.partitionBy(*keys, b).orderBy(order_col)
     local = data.withColumn("_local", F.row_number().over(w))
     counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))

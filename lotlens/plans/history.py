@@ -17,6 +17,7 @@ from lotlens.functions.expressions import days_to_hours, days_to_hours_exact, di
 from lotlens.functions.timecalc import (
     calendar_cutoff,
     day_of,
+    floor_div,
     hours_between,
     hours_between_literal,
     micros_between,
@@ -303,7 +304,7 @@ def late_visit_report(history: DataFrame, threshold_hr: float = 1.0, bucket_rows
     """
     blk = "_block"
     data = history.select("row_id", "department", "lot_no", "start_ts").withColumn(
-        blk, F.floor(F.col("row_id") / F.lit(bucket_rows)).cast("long")
+        blk, floor_div(F.col("row_id"), bucket_rows)
     )
     w = Window.partitionBy(blk).orderBy("row_id").rowsBetween(Window.unboundedPreceding, -1)
     local = data.withColumn("_seen_local", F.max("start_ts").over(w))

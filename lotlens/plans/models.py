@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions.timecalc import instant_cutoff, micros_between, since, ts_literal
+from lotlens.functions.timecalc import floor_div, instant_cutoff, micros_between, since, ts_literal
 from lotlens.operators.ordering import Key
 from lotlens.operators.sequence import asof_last
 from lotlens.plans.defects import RUN_KEYS, normalized_defects, runs_from_rows
@@ -122,7 +122,7 @@ def weekly_minutes(maintenance: DataFrame, as_of: dt.datetime, weeks: int) -> Da
     """Per line with a breakdown before ``as_of``: ``w`` = array of breakdown minutes per week
     before ``as_of`` (index 0 is the last 7 days), ``weeks`` entries, zero for empty weeks."""
     past = breakdowns(maintenance).where(F.col("requested_ts") < ts_literal(as_of))
-    week = F.floor(micros_between("requested_ts", ts_literal(as_of)) / F.lit(WEEK_MICROS)).cast("int")
+    week = floor_div(micros_between("requested_ts", ts_literal(as_of)), WEEK_MICROS).cast("int")
     per_week = past.groupBy("lineinfo_id", week.alias("wk")).agg(F.sum("minutes").alias("m"))
     per_line = per_week.groupBy("lineinfo_id").agg(F.map_from_entries(F.collect_list(F.struct("wk", "m"))).alias("_m"))
     grid = F.transform(
