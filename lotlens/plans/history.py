@@ -152,9 +152,28 @@ def _with_recency_rank(visits: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def latest_visits(history: DataFrame) -> DataFrame:
+OVERVIEW_SOURCE_COLUMNS = [
+    "lot_type_code",
+    "product_type",
+    "machine_name",
+    "line_name",
+    "emp_code",
+    "status_code",
+    "waiting_days",
+    "actual_days",
+    "start_ts",
+]
+
+
+def latest_visits(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The latest visit of every step: highest ``recency_key`` (NULL highest), then highest
-    ``row_id``.  No time limit.  Partial aggregation keeps a hot lot from landing on one task."""
+    ``row_id``.  No time limit.  Partial aggregation keeps a hot lot from landing on one task.
+
+    Only ``columns`` (default: all) are carried along, so the scan reads just those.
+    """
+    if columns is not None:
+        keep = [*STEP, "recency_key", "row_id", *[c for c in columns if c not in ("recency_key", "row_id")]]
+        history = history.select(*keep)
     return latest_per_group(history, STEP, VISIT_RECENCY)
 
 
@@ -195,7 +214,7 @@ def lot_overview(history: DataFrame, processes: DataFrame, lot_types: DataFrame)
 
     One shuffle (the top-1 aggregation on the step); both masters are broadcast.
     """
-    rows = overview_rows(latest_visits(history))
+    rows = overview_rows(latest_visits(history, OVERVIEW_SOURCE_COLUMNS))
     return with_lot_type(with_process_name(rows, processes), lot_types).select(*OVERVIEW_COLUMNS)
 
 
@@ -205,7 +224,10 @@ def wait_bottleneck(history: DataFrame) -> DataFrame:
     Ties go to the lowest process code as text.  Zero and negative waits (early starts) are never
     flagged and lots without a positive wait give no row.
     """
-    waits = overview_rows(latest_visits(history)).where(F.col("time_waiting_hr") > 0)
+    latest = latest_visits(history, ["waiting_days"])
+    waits = latest.select(*STEP, days_to_hours("waiting_days").alias("time_waiting_hr")).where(
+        F.col("time_waiting_hr") > 0
+    )
     w = Window.partitionBy(*LOT).orderBy(F.col("time_waiting_hr").desc(), F.col("process_code").asc())
     return (
         waits.withColumn("_rank", F.row_number().over(w))
@@ -216,7 +238,7 @@ def wait_bottleneck(history: DataFrame) -> DataFrame:
 
 def step_status_summary(history: DataFrame) -> DataFrame:
     """Steps and lots per (department, process_code, status of the step's latest visit)."""
-    latest = latest_visits(history).select(*STEP, status_label("status_code").alias("lot_status"))
+    latest = latest_visits(history, ["status_code"]).select(*STEP, status_label("status_code").alias("lot_status"))
     return latest.groupBy("department", "process_code", "lot_status").agg(
         F.count(F.lit(1)).alias("steps"), F.count_distinct("lot_no").alias("lots")
     )
@@ -279,7 +301,7 @@ def wip_aging(history: DataFrame, processes: DataFrame, as_of: dt.datetime) -> D
     """Steps whose latest visit is work in progress and started by ``as_of``, with age in hours
     and the sorted distinct process names the master gives the step (empty when none)."""
     wip = (
-        latest_visits(history)
+        latest_visits(history, ["status_code", "start_ts"])
         .where((F.col("status_code") == 0) & (F.col("start_ts") <= ts_literal(as_of)))
         .select(*STEP, "start_ts", hours_between_literal("start_ts", as_of).alias("age_hr"))
     )

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.functions.expressions import days_to_hours
 from lotlens.operators.joins import broadcast_if_small
 from lotlens.plans import defects as defect_reports
 from lotlens.plans import history as history_reports
@@ -44,10 +45,10 @@ def lot_scorecard(
     as_of: dt.datetime,
 ) -> DataFrame:
     """One row per lot of the history, combining all factors at ``as_of``."""
-    latest = history_reports.overview_rows(history_reports.latest_visits(history))
+    latest = history_reports.latest_visits(history, ["actual_days"])
     route = latest.groupBy(*LOT).agg(
         F.count(F.lit(1)).alias("steps"),
-        F.sum("time_actual_hr").cast("decimal(30,2)").alias("total_actual_hr"),
+        F.sum(days_to_hours("actual_days")).cast("decimal(30,2)").alias("total_actual_hr"),
     )
 
     bottleneck = history_reports.wait_bottleneck(history).select(

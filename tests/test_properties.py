@@ -101,3 +101,10 @@ def test_cutoff_and_columns_reach_the_scan(spark, sf_small):
     scan = plan[plan.index("Scan parquet"):]
     read_schema = scan[scan.index("ReadSchema"):].splitlines()[0]
     assert "emp_code" not in read_schema and "waiting_days" not in read_schema
+
+
+@pytest.mark.parametrize("name,unused", [("step_status_summary", "emp_code"), ("wait_bottleneck", "machine_name")])
+def test_latest_visit_reports_read_only_their_columns(spark, sf_small, name, unused):
+    plan = _plan(getattr(jobs, name)(spark, sf_small))
+    read_schema = plan[plan.index("ReadSchema"):].splitlines()[0]
+    assert unused not in read_schema and "order_key3" not in read_schema
