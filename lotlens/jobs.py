@@ -28,7 +28,7 @@ from lotlens.plans import (
     workforce,
 )
 from lotlens.operators import reshape
-from lotlens.sources.sinks import write_and_reload
+from lotlens.sources.sinks import write_and_reload, write_table
 from lotlens.streaming import maintained
 from lotlens.sources.storage import job_dir
 from lotlens.sources.tables import ParquetSource, plant_sources
@@ -188,17 +188,27 @@ def visits_during_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- materials
 
 
-def material_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+def material_trace(spark: SparkSession, source_dir: str, arrays_output: str | None = None) -> DataFrame:
+    """Returns one row per slot and delivers, as a table partitioned by department, the per-step
+    arrays of slot objects in slot order (NULL elements kept)."""
+    h, mu = _read(spark, source_dir, "lot_history", "material_usage")
+    trace = materials.material_trace(h, mu)
+    path = arrays_output or job_dir(spark, "material_trace_arrays", source_dir)
+    write_table(materials.material_trace_arrays(trace), path)
+    return trace
+
+
+def _material_slots(spark: SparkSession, source_dir: str) -> DataFrame:
     h, mu = _read(spark, source_dir, "lot_history", "material_usage")
     return materials.material_trace(h, mu)
 
 
 def material_trace_display(spark: SparkSession, source_dir: str) -> DataFrame:
-    return materials.material_trace_display(material_trace(spark, source_dir))
+    return materials.material_trace_display(_material_slots(spark, source_dir))
 
 
 def material_trace_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    return materials.material_trace_wide(material_trace(spark, source_dir))
+    return materials.material_trace_wide(_material_slots(spark, source_dir))
 
 
 def material_trace_per_step(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ keeps its progress in a checkpoint under its state folder, so a stopped job rest
 left off.
 
 Late records are never dropped, so instead of keeping an ever-growing aggregation state, every
-micro-batch is reduced to a small partial result and written under ``partials/batch_id=N``.
-Writing is keyed by the batch id and replaces that folder, so a micro-batch replayed after a stop
-overwrites its own earlier attempt instead of being counted twice.  The current result is the
-merge of all partials (sums add up, the latest visit is a maximum), computed when read.
+micro-batch is reduced to a small partial result and written under ``partials/batch_id=N``,
+partitioned like the result table.  The batch then recomputes only the result partitions it
+touched from all partials of those partitions (sums add up, the latest visit is a maximum) and
+swaps them in with dynamic partition overwrite.  Both writes are keyed by the batch, so a
+micro-batch replayed after a stop rewrites its own output instead of being counted twice.
 
 The watermarked job is the exception: it closes each hour two hours after the newest request
 seen and drops requests for hours already closed, so its state stays bounded.
@@ -17,10 +18,11 @@ seen and drops requests for hours already closed, so its state stays bounded.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotlens.functions.timecalc import day_of
 from lotlens.operators.latest import latest_per_group
@@ -46,13 +48,37 @@ def read_arrivals(
 
 
 def run_partials(
-    stream: DataFrame, state_dir: str, reduce: Callable[[DataFrame], DataFrame], name: str
+    stream: DataFrame,
+    state_dir: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    name: str,
+    partition_cols: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    partial_schema,
 ) -> None:
-    """Reduce every micro-batch with ``reduce`` and store it under ``partials/batch_id=N``;
-    process everything that has arrived, then stop."""
+    """Run ``stream`` over everything that has arrived, then stop.
+
+    Every micro-batch is reduced with ``reduce`` and stored under ``partials/batch_id=N``,
+    partitioned by ``partition_cols``.  Then the result table (same partitioning) is recomputed
+    for exactly the partitions this batch touched: ``merge`` over all partials of those
+    partitions, written with dynamic partition overwrite.  Replaying a batch after a stop rewrites
+    the same partial and the same result partitions, so nothing is counted twice.
+    """
+    parts = list(partition_cols)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(f"{state_dir}/partials/batch_id={batch_id}")
+        spark = batch.sparkSession
+        partial = reduce(batch).persist()
+        partial.write.mode("overwrite").partitionBy(*parts).parquet(f"{state_dir}/partials/batch_id={batch_id}")
+        touched = partial.select(*parts).distinct()
+        merged = merge(read_partials(spark, state_dir, partial_schema).join(touched, parts, "left_semi"))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*parts)
+            .parquet(f"{state_dir}/result")
+        )
+        partial.unpersist()
 
     query = (
         stream.writeStream.queryName(name)
@@ -66,9 +92,20 @@ def run_partials(
 
 def read_partials(spark: SparkSession, state_dir: str, schema) -> DataFrame:
     """All partial results written so far (empty with ``schema`` before the first batch)."""
+    return _read_or_empty(spark, f"{state_dir}/partials", schema)
+
+
+def read_result(spark: SparkSession, state_dir: str, schema) -> DataFrame:
+    """The maintained result table, columns in ``schema`` order."""
+    return _read_or_empty(spark, f"{state_dir}/result", schema)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     try:
-        return spark.read.schema(schema).parquet(f"{state_dir}/partials")
-    except Exception as err:  # no micro-batch has run yet
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except Exception as err:  # nothing has been written yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
@@ -87,15 +124,21 @@ def breakdown_partial(batch: DataFrame) -> DataFrame:
     )
 
 
+def breakdown_merge(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("lineinfo_id", "day").agg(
+        F.sum("breakdowns").cast("long").alias("breakdowns"), F.sum("minutes").cast("long").alias("minutes")
+    )
+
+
 def breakdown_stream_totals(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Per line and day: breakdown count and minutes, kept current as maintenance requests arrive."""
+    """Per line and day: breakdown count and minutes, kept current as maintenance requests arrive.
+
+    The result table is partitioned by day; each micro-batch rewrites the days it touched."""
     stream = read_arrivals(spark, landing_dir, "maintenance_log", max_files_per_trigger)
-    run_partials(stream, state_dir, breakdown_partial, "breakdown_stream_totals")
-    return (
-        read_partials(spark, state_dir, _BREAKDOWN_PARTIAL)
-        .groupBy("lineinfo_id", "day")
-        .agg(F.sum("breakdowns").cast("long").alias("breakdowns"), F.sum("minutes").cast("long").alias("minutes"))
+    run_partials(
+        stream, state_dir, breakdown_partial, "breakdown_stream_totals", ["day"], breakdown_merge, _BREAKDOWN_PARTIAL
     )
+    return read_result(spark, state_dir, _BREAKDOWN_PARTIAL)
 
 
 # ---------------------------------------------------------------- defect totals
@@ -112,28 +155,34 @@ def defect_partial(batch: DataFrame) -> DataFrame:
     )
 
 
+def defect_merge(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("department", "process_code", "day").agg(
+        F.sum("records").cast("long").alias("records"),
+        F.sum("defect_rows").cast("long").alias("defect_rows"),
+        F.sum("def_qty").cast("long").alias("def_qty"),
+    )
+
+
 def defect_stream_totals(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Per department, process and day: records, defect rows and defect quantity, kept current as
-    defect records arrive."""
+    defect records arrive.  The result table is partitioned by day."""
     stream = read_arrivals(spark, landing_dir, "defect_log", max_files_per_trigger)
-    run_partials(stream, state_dir, defect_partial, "defect_stream_totals")
-    return (
-        read_partials(spark, state_dir, _DEFECT_PARTIAL)
-        .groupBy("department", "process_code", "day")
-        .agg(
-            F.sum("records").cast("long").alias("records"),
-            F.sum("defect_rows").cast("long").alias("defect_rows"),
-            F.sum("def_qty").cast("long").alias("def_qty"),
-        )
-    )
+    run_partials(stream, state_dir, defect_partial, "defect_stream_totals", ["day"], defect_merge, _DEFECT_PARTIAL)
+    return read_result(spark, state_dir, _DEFECT_PARTIAL)
 
 
 # ---------------------------------------------------------------- overview upsert
 
 
+# Overview partitions: department and a hash bucket of the lot, so a micro-batch rewrites only the
+# buckets of the lots it brought.
+LOT_BUCKETS = 64
+
+
 def overview_partial(batch: DataFrame) -> DataFrame:
-    """The best visit per step among the batch's records."""
-    return latest_per_group(batch, STEP, VISIT_RECENCY)
+    """The best visit per step among the batch's records, with its lot bucket."""
+    best = latest_per_group(batch, STEP, VISIT_RECENCY)
+    return best.withColumn("lot_bucket", F.pmod(F.xxhash64("lot_no"), F.lit(LOT_BUCKETS)).cast("int"))
 
 
 def overview_stream_upsert(
@@ -146,13 +195,27 @@ def overview_stream_upsert(
 ) -> DataFrame:
     """The lot overview, kept current as visit records arrive in any order.
 
-    Each micro-batch keeps its best visit per step; the overview takes the best of those per
-    step, so a late record replaces the chosen visit of its step exactly when it ranks higher.
+    Each micro-batch keeps its best visit per step; the overview table (partitioned by department
+    and lot bucket) is upserted by recomputing the touched buckets from the best candidates, so a
+    late record replaces the chosen visit of its step exactly when it ranks higher.
     """
+    history_schema = TABLE_SCHEMAS["lot_history"]
+    partial_schema = T.StructType([*history_schema.fields, T.StructField("lot_bucket", T.IntegerType())])
+
+    def merge(candidates: DataFrame) -> DataFrame:
+        best = latest_per_group(candidates, [*STEP, "lot_bucket"], VISIT_RECENCY)
+        rows = history_reports.lot_overview(best.drop("lot_bucket"), processes, lot_types)
+        return rows.withColumn("lot_bucket", F.pmod(F.xxhash64("lot_no"), F.lit(LOT_BUCKETS)).cast("int"))
+
     stream = read_arrivals(spark, landing_dir, "lot_history", max_files_per_trigger)
-    run_partials(stream, state_dir, overview_partial, "overview_stream_upsert")
-    candidates = read_partials(spark, state_dir, TABLE_SCHEMAS["lot_history"])
-    return history_reports.lot_overview(candidates, processes, lot_types)
+    run_partials(
+        stream, state_dir, overview_partial, "overview_stream_upsert", ["department", "lot_bucket"], merge, partial_schema
+    )
+    overview_schema = history_reports.lot_overview(
+        spark.createDataFrame([], history_schema), processes, lot_types
+    ).schema
+    with_bucket = T.StructType([*overview_schema.fields, T.StructField("lot_bucket", T.IntegerType())])
+    return read_result(spark, state_dir, with_bucket).select(*overview_schema.fieldNames())
 
 
 # ---------------------------------------------------------------- request validation
