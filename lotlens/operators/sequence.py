@@ -245,3 +245,116 @@ def position_in_group(
         .withColumn(out_col, (F.col("_local") + F.col("_before")).cast("int"))
         .drop("_local", "_before", b)
     )
+
+
+def asof_with_predecessor(
+    probes: DataFrame,
+    events: DataFrame,
+    by: Sequence[str],
+    probe_time: str,
+    event_order: Sequence[Key],
+    event_cols: Sequence[str],
+    out_col: str = "match",
+    strict: bool = True,
+    bucket_micros: int = HOUR_MICROS,
+) -> DataFrame:
+    """As-of join that also returns the matched event's predecessor.
+
+    Adds ``out_col`` to each probe: the struct of ``event_cols`` of the last event of the same
+    ``by`` group before (``strict``) or at ``probe_time``, plus ``previous_ts``, the time of the
+    event just before that one in the same group (NULL for the group's first event); NULL when no
+    event precedes the probe.
+
+    Probes and events form one ordered stream per (group, time bucket); a single pass computes
+    each event's in-bucket predecessor and each probe's in-bucket match.  Bucket boundaries are
+    stitched from one row per non-empty bucket, so the events are shuffled once.
+    """
+    ts = event_order[0].name
+    rest_keys = list(event_order[1:])
+    b = "_bucket"
+    by = list(by)
+    probe_cols = list(probes.columns)
+    probe_kind, event_kind = (0, 1) if strict else (1, 0)
+    probe_type = probes.select(F.struct(*probe_cols).alias("p")).schema["p"].dataType
+
+    ev = events.select(
+        *[F.col(c) for c in by],
+        F.col(ts).alias("_t"),
+        F.lit(event_kind).alias("_kind"),
+        order_struct(rest_keys).alias("_ord"),
+        F.struct(*[F.col(c) for c in event_cols]).alias("_payload"),
+        F.lit(None).cast(probe_type).alias("_probe"),
+    )
+    pr = probes.select(
+        *[F.col(c) for c in by],
+        F.col(probe_time).alias("_t"),
+        F.lit(probe_kind).alias("_kind"),
+        F.lit(None).cast(ev.schema["_ord"].dataType).alias("_ord"),
+        F.lit(None).cast(ev.schema["_payload"].dataType).alias("_payload"),
+        F.struct(*probe_cols).alias("_probe"),
+    )
+    stream = ev.unionByName(pr).withColumn(b, time_bucket("_t", bucket_micros))
+    order = [F.col("_t"), F.col("_kind"), F.col("_ord").asc_nulls_last()]
+    before = Window.partitionBy(*by, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*by, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    is_event = F.col("_kind") == F.lit(event_kind)
+    event_t = F.when(is_event, F.col("_t"))
+    # For an event: the time of the event before it in the bucket (probes carry no time here).
+    stepped = stream.withColumn("_prev_t", F.last(event_t, ignorenulls=True).over(before))
+    stepped = stepped.withColumn(
+        "_ev",
+        F.when(
+            is_event,
+            F.struct(
+                F.col("_payload").alias("p"), F.col("_prev_t").alias("prev"), F.col("_t").alias("t"), F.col("_ord").alias("o")
+            ),
+        ),
+    ).withColumn("_in_bucket", F.last("_ev", ignorenulls=True).over(upto))
+
+    # One row per non-empty event bucket: its last event, with the predecessor filled from the
+    # previous non-empty bucket when the last event was also the bucket's first.
+    last_in_bucket = (
+        stepped.where(is_event)
+        .groupBy(*by, b)
+        .agg(F.max(F.struct(F.struct(F.col("_t"), F.col("_ord")).alias("k"), F.col("_ev").alias("e"))).alias("_m"))
+        .select(*by, b, F.col("_m.e").alias("_e"))
+    )
+    wb = Window.partitionBy(*by).orderBy(b)
+    event_buckets = last_in_bucket.select(
+        *by,
+        b,
+        F.struct(
+            F.col("_e.p").alias("p"),
+            F.coalesce(F.col("_e.prev"), F.lag("_e.t").over(wb)).alias("prev"),
+            F.col("_e.t").alias("t"),
+        ).alias("_last"),
+    )
+    probe_buckets = pr.select(*by, time_bucket("_t", bucket_micros).alias(b)).distinct()
+    buckets = event_buckets.unionByName(
+        probe_buckets.withColumn("_last", F.lit(None).cast(event_buckets.schema["_last"].dataType))
+    )
+    wc = Window.partitionBy(*by).orderBy(b, F.col("_last").isNull().desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        buckets.withColumn("_carry", F.last("_last", ignorenulls=True).over(wc))
+        .where(F.col("_last").isNull())
+        .select(*by, b, "_carry")
+    )
+
+    probed = stepped.where(~is_event).join(carry, [*by, b], "left")
+    matched = F.when(
+        F.col("_in_bucket").isNotNull(),
+        F.struct(
+            *[F.col(f"_in_bucket.p.{c}").alias(c) for c in event_cols],
+            F.coalesce(F.col("_in_bucket.prev"), F.col("_carry.t")).alias("previous_ts"),
+        ),
+    ).otherwise(
+        F.when(
+            F.col("_carry").isNotNull(),
+            F.struct(
+                *[F.col(f"_carry.p.{c}").alias(c) for c in event_cols],
+                F.col("_carry.prev").alias("previous_ts"),
+            ),
+        )
+    )
+    return probed.select(*[F.col(f"_probe.{c}").alias(c) for c in probe_cols], matched.alias(out_col))

@@ -16,23 +16,12 @@ from pyspark.sql import functions as F
 from lotlens.functions.expressions import days_to_hours_exact
 from lotlens.functions.timecalc import hours_between
 from lotlens.operators.ordering import Key
-from lotlens.operators.sequence import HOUR_MICROS, asof_last, previous_in_sequence, running_count_before, trailing_sum
+from lotlens.operators.sequence import HOUR_MICROS, asof_with_predecessor, running_count_before, trailing_sum
 from lotlens.plans.history import HISTORY_LOOKBACK_DAYS, recent_visits
 from lotlens.sources.schemas import STEP
 
 RUN_ORDER = (Key("start_ts", nullable=False), Key("row_id", nullable=False))
 
-HANDOVER_COLUMNS = [
-    "department",
-    "current_op_lotno",
-    "process_code",
-    "emp_code",
-    "previous_op_lotno",
-    "current_op_date",
-    "previous_op_date",
-    "previous_op_date_gap_hr",
-]
-
 
 def operator_handover(
     history: DataFrame,
@@ -50,26 +39,20 @@ def operator_handover(
     Steps without a candidate give no row.
     """
     by = ["department", "process_code", "emp_code"]
-    step_start = history.groupBy(*STEP).agg(F.max("start_ts").alias("step_ts"))
-    probes = (
-        history.where(F.col("emp_code").isNotNull())
-        .select(*STEP, "emp_code")
-        .distinct()
-        .join(step_start, STEP)
+    # One aggregation per step gives its last start and its operators.
+    steps = history.groupBy(*STEP).agg(
+        F.max("start_ts").alias("step_ts"), F.collect_set("emp_code").alias("_emps")
     )
+    probes = steps.select(*STEP, "step_ts", F.explode("_emps").alias("emp_code"))
     runs = recent_visits(history, as_of, lookback_days).where(F.col("emp_code").isNotNull())
-    runs = runs.select("row_id", *by, "lot_no", "start_ts")
-    runs = previous_in_sequence(runs, by, RUN_ORDER, ["start_ts"], out_col="_before").select(
-        "row_id", *by, F.col("lot_no").alias("run_lot_no"), "start_ts",
-        F.col("_before.start_ts").alias("before_ts"),
-    )
-    matched = asof_last(
+    runs = runs.select("row_id", *by, F.col("lot_no").alias("run_lot_no"), "start_ts")
+    matched = asof_with_predecessor(
         probes,
         runs,
         by=by,
         probe_time="step_ts",
         event_order=RUN_ORDER,
-        event_cols=["start_ts", "row_id", "run_lot_no", "before_ts"],
+        event_cols=["start_ts", "row_id", "run_lot_no"],
         out_col="run",
         strict=True,
     ).where(F.col("run").isNotNull())
@@ -81,7 +64,7 @@ def operator_handover(
             )
         ).alias("_best")
     ).select(*STEP, "_best.w")
-    previous_date = F.col("w.run.start_ts") if aligned_gap else F.col("w.run.before_ts")
+    previous_date = F.col("w.run.start_ts") if aligned_gap else F.col("w.run.previous_ts")
     out = winner.select(
         "department",
         F.col("lot_no").alias("current_op_lotno"),
