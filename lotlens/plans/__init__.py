@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The plain-SQL statement of report ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 

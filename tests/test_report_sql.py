@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from lotlens import jobs
-from lotlens.plans import reference_sql, reports_with_sql
+from lotlens.plans import report_sql, reports_with_sql
 
 from test_support import assert_same_rows, duckdb_for
 
@@ -19,4 +19,4 @@ def test_report_matches_sql(spark, request, name, which):
     source_dir = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, source_dir)
     con = duckdb_for(source_dir)
-    assert_same_rows(df, con, reference_sql(name), label=f"{name}@{which}")
+    assert_same_rows(df, con, report_sql(name), label=f"{name}@{which}")

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from lotlens.plans import reference_sql
+from lotlens.plans import report_sql
 from lotlens.sources.tables import ParquetSource
 from lotlens.streaming import maintained
 
@@ -65,7 +65,7 @@ def test_stream_restart_equals_batch(spark, sf_small, tmp_path, job, table, reve
     _arrive(files[2:], landing)
     run()  # restart: only the new files are read
     result = run()  # nothing new: nothing is counted twice
-    assert_same_rows(result, duckdb_for(sf_small), reference_sql(job), label=job)
+    assert_same_rows(result, duckdb_for(sf_small), report_sql(job), label=job)
 
 
 def test_watermark_drops_rows_for_closed_hours(spark, tmp_path):
