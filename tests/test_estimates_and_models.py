@@ -130,7 +130,7 @@ def test_lot_families_match_union_find(spark, request, which):
     assert got == expected
 
 
-def test_risk_scores_meet_quality_bars(spark, sf_small):
+def test_risk_scores_are_probabilities_one_per_run(spark, sf_small):
     risk = jobs.defect_risk_scoring(spark, sf_small).collect()
     assert risk and all(0.0 <= r["risk"] <= 1.0 for r in risk)
     assert len({tuple(r[:8]) for r in risk}) == len(risk)
@@ -173,3 +173,34 @@ def test_material_wide_has_one_column_per_slot(spark, sf_small):
     assert wide.count() == trace.select("department", "lot_no", "process_code").distinct().count()
     with pytest.raises(ValueError):
         materials.material_trace_wide(trace, max_slots=width - 1)
+
+
+def test_risk_quality_bars_on_a_thousand_runs(spark):
+    from conftest import data_root
+
+    from lotlens.plans import defects
+
+    source = str(data_root() / "sf0.01")
+    src = ParquetSource(base_path=source)
+    risk = jobs.defect_risk_scoring(spark, source)
+    runs = defects.runs_from_rows(defects.normalized_defects(src.read(spark, "defect_log")).dropna(subset=defects.RUN_KEYS))
+    scored = risk.join(runs, defects.RUN_KEYS).select("risk", (F.col("total_def_qty") > 0).cast("int").alias("y")).collect()
+    assert len(scored) >= 1000
+    mean_risk = sum(r["risk"] for r in scored) / len(scored)
+    rate = sum(r["y"] for r in scored) / len(scored)
+    assert abs(mean_risk - rate) <= 0.05
+    pos = [r["risk"] for r in scored if r["y"] == 1]
+    neg = [r["risk"] for r in scored if r["y"] == 0]
+    ordered = sorted([(v, 1) for v in pos] + [(v, 0) for v in neg])
+    # Rank-sum AUC with average ranks for ties.
+    i = 0
+    rank_sum = 0.0
+    while i < len(ordered):
+        j = i
+        while j < len(ordered) and ordered[j][0] == ordered[i][0]:
+            j += 1
+        avg = (i + j + 1) / 2
+        rank_sum += avg * sum(1 for k in range(i, j) if ordered[k][1] == 1)
+        i = j
+    auc = (rank_sum - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg))
+    assert auc >= 0.45
