@@ -192,10 +192,10 @@ def material_trace(spark: SparkSession, source_dir: str, arrays_output: str | No
     """Returns one row per slot and delivers, as a table partitioned by department, the per-step
     arrays of slot objects in slot order (NULL elements kept)."""
     h, mu = _read(spark, source_dir, "lot_history", "material_usage")
-    trace = materials.material_trace(h, mu)
-    path = arrays_output or job_dir(spark, "material_trace_arrays", source_dir)
-    write_table(materials.material_trace_arrays(trace), path)
-    return trace
+    root = arrays_output or job_dir(spark, "material_trace", source_dir)
+    slots = write_and_reload(materials.material_trace(h, mu), f"{root}/slots")
+    write_table(materials.material_trace_arrays(slots), f"{root}/arrays")
+    return slots
 
 
 def _material_slots(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -219,32 +219,47 @@ def trailing_sum(
 
 
 def position_in_group(
-    df: DataFrame, keys: Sequence[str], order_col: str, out_col: str = "position", blocks: int = 1024
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    out_col: str = "position",
+    hot_rows: int = 100_000,
+    blocks: int = 1024,
 ) -> DataFrame:
     """Add the 1-based position of each row within ``keys`` by a unique numeric ``order_col``.
 
-    The value range of ``order_col`` is cut into ``blocks`` equal blocks; positions are numbered
-    inside (group, block) and offset by the row counts of the group's earlier blocks, so a group
-    holding a large share of all rows is still numbered by many tasks.
+    Groups are first counted (a map-side partial count).  Groups of at most ``hot_rows`` rows are
+    numbered by an ordinary window.  Larger groups — there can be at most ``rows / hot_rows`` of
+    them, so their key list is small and is broadcast — are numbered in blocks of ``order_col``
+    values: positions inside (group, block) plus the row counts of the group's earlier blocks,
+    so a group holding a large share of all rows is still numbered by many tasks.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    keys = list(keys)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = F.broadcast(sizes.where(F.col("_n") > F.lit(hot_rows)).select(*keys))
+
+    cold = df.join(hot, keys, "left_anti")
+    cold = cold.withColumn(out_col, F.row_number().over(Window.partitionBy(*keys).orderBy(order_col)).cast("int"))
+
+    big = df.join(hot, keys, "left_semi")
+    bounds = big.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return df.withColumn(out_col, F.lit(None).cast("int"))
+        return cold
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     width = max(1, (hi - lo) // blocks + 1)
     b = "_block"
-    keys = list(keys)
-    data = df.withColumn(b, floor_div(F.col(order_col) - F.lit(lo), width))
+    data = big.withColumn(b, floor_div(F.col(order_col) - F.lit(lo), width))
     w = Window.partitionBy(*keys, b).orderBy(order_col)
     local = data.withColumn("_local", F.row_number().over(w))
-    counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
+    counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_c"))
     wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
-    return (
+    offsets = counts.select(*keys, b, F.coalesce(F.sum("_c").over(wb), F.lit(0)).alias("_before"))
+    numbered = (
         local.join(offsets, [*keys, b], "left")
         .withColumn(out_col, (F.col("_local") + F.col("_before")).cast("int"))
         .drop("_local", "_before", b)
     )
+    return cold.unionByName(numbered)
 
 
 def asof_with_predecessor(

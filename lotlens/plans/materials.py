@@ -8,7 +8,7 @@ batch use, so a widely used batch is an ordinary aggregation key with map-side p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import NO_MATERIAL_TEXT, usable_part
@@ -53,8 +53,7 @@ def material_trace(history: DataFrame, materials: DataFrame, batch_columns: int
     visits = position_in_group(history.select(*STEP, "row_id"), STEP, "row_id", out_col="_vi")
     mats = material_rows(materials).select(*STEP, "row_id", material_object(batch_columns).alias("_obj"))
     mats = position_in_group(mats, STEP, "row_id", out_col="_mi")
-    per_step = mats.groupBy(*STEP).agg(F.count(F.lit(1)).alias("_m"))
-    mats = mats.join(per_step, STEP)
+    mats = mats.withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy(*STEP)))
     joined = visits.drop("row_id").join(mats.drop("row_id"), STEP, "left")
     slot = F.when(F.col("_m").isNull(), F.col("_vi")).otherwise((F.col("_vi") - 1) * F.col("_m") + F.col("_mi"))
     return joined.select(

@@ -357,3 +357,17 @@ def test_machine_downtime_for_selected_lots_equals_filtered(spark, sf_small):
 def test_placeholder_filter_keeps_nulls(spark):
     df = spark.createDataFrame([("x",), (None,), ("--- No Material data ---",)], "p string")
     assert sorted(r["p"] or "" for r in history.drop_placeholder_rows(df, "p", "--- No Material data ---").collect()) == ["", "x"]
+
+
+def test_positions_of_hot_groups_match_a_plain_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from lotlens.operators.sequence import position_in_group
+
+    # Made-up rows: one group of 500 rows with scattered ids, and many groups of one to three.
+    rows = [("HOT", i * 7919 % 100_003) for i in range(500)] + [(f"G{i}", i * 13 + j) for i in range(60) for j in range(i % 3 + 1)]
+    df = spark.createDataFrame(rows, "k string, id long")
+    plain = df.withColumn("p", F.row_number().over(Window.partitionBy("k").orderBy("id")))
+    split = position_in_group(df, ["k"], "id", out_col="p", hot_rows=50, blocks=16)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
