@@ -45,18 +45,36 @@ def epoch_micros(col: str | Column) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     days = F.unix_date(F.to_date(c)).cast("long")
+    # Seconds with their fraction as decimal(8,6); times 10^6 stays a narrow (long-backed) decimal.
     seconds = F.date_part(F.lit("SECOND"), c)
     return (
         days * F.lit(86_400_000_000)
         + F.hour(c).cast("long") * F.lit(3_600_000_000)
         + F.minute(c).cast("long") * F.lit(60_000_000)
-        + (seconds * F.lit(1_000_000)).cast("long")
+        + (seconds * F.lit(1_000_000).cast("decimal(7,0)")).cast("long")
     )
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact ``floor(value / divisor)`` of a long, as a long (decimal division, no rounding)."""
-    return F.floor(value.cast("decimal(20,0)") / F.lit(divisor).cast("decimal(20,0)")).cast("long")
+    """Exact ``floor(value / divisor)`` of a long, as a long.
+
+    ``value - pmod(value, divisor)`` is an exact multiple of ``divisor``, so the one division left
+    only has to land on an integer; rounding it removes any binary error.
+    """
+    d = F.lit(divisor).cast("long")
+    return F.round((value - F.pmod(value, d)) / d).cast("long")
+
+
+def round_half_away_div(value: Column, divisor: int) -> Column:
+    """``value / divisor`` rounded half away from zero, as a long, for a long ``value``."""
+    half = divisor // 2 if divisor % 2 == 0 else None
+    magnitude = F.abs(value)
+    if half is None:
+        # Odd divisor: n/d is never exactly halfway, so rounding 2n/2d is the same question.
+        q = floor_div(magnitude * 2 + F.lit(divisor), 2 * divisor)
+    else:
+        q = floor_div(magnitude + F.lit(half), divisor)
+    return F.when(value < 0, -q).otherwise(q).cast("long")
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
@@ -67,13 +85,13 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """Hours from ``start`` to ``end``, rounded half away from zero to 2 decimals.
 
-    Computed on exact decimals from the microsecond difference, so no binary rounding error can
-    move a value across a rounding boundary.
+    Computed on exact integers from the microsecond difference (hundredths of an hour rounded
+    half away from zero), so no binary rounding error can move a value across a boundary.
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    micros = micros_between(s, e).cast("decimal(20,0)")
-    return F.round(micros / F.lit(_MICROS_PER_HOUR).cast("decimal(11,0)"), 2).cast("decimal(20,2)")
+    hundredths = round_half_away_div(micros_between(s, e), _MICROS_PER_HOUR // 100)
+    return (hundredths.cast("decimal(20,0)") / F.lit(100).cast("decimal(3,0)")).cast("decimal(20,2)")
 
 
 def hours_between_literal(start: str | Column, end: dt.datetime) -> Column:
@@ -92,8 +110,7 @@ def outage_minutes(requested: str | Column, recovered: str | Column) -> Column:
     by 60 and rounded half away from zero (90 s give 2).  A recovery before the request gives a
     negative value, which is kept.
     """
-    secs = (whole_seconds(recovered) - whole_seconds(requested)).cast("decimal(20,0)")
-    return F.round(secs / F.lit(60).cast("decimal(2,0)"), 0).cast("long")
+    return round_half_away_div(whole_seconds(recovered) - whole_seconds(requested), 60)
 
 
 def day_of(col: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import days_to_hours_exact
@@ -39,11 +39,12 @@ def operator_handover(
     Steps without a candidate give no row.
     """
     by = ["department", "process_code", "emp_code"]
-    # One aggregation per step gives its last start and its operators.
-    steps = history.groupBy(*STEP).agg(
-        F.max("start_ts").alias("step_ts"), F.collect_set("emp_code").alias("_emps")
-    )
-    probes = steps.select(*STEP, "step_ts", F.explode("_emps").alias("emp_code"))
+    # One hash aggregation per (step, operator) — NULL operators included, since they still count
+    # for the step's last start — then the step's last start over its few operator rows.
+    per_operator = history.groupBy(*STEP, "emp_code").agg(F.max("start_ts").alias("_last"))
+    probes = per_operator.withColumn("step_ts", F.max("_last").over(Window.partitionBy(*STEP))).where(
+        F.col("emp_code").isNotNull()
+    ).select(*STEP, "step_ts", "emp_code")
     runs = recent_visits(history, as_of, lookback_days).where(F.col("emp_code").isNotNull())
     runs = runs.select("row_id", *by, F.col("lot_no").alias("run_lot_no"), "start_ts")
     matched = asof_with_predecessor(
