@@ -229,14 +229,16 @@ def position_in_group(
     """Add the 1-based position of each row within ``keys`` by a unique numeric ``order_col``.
 
     Groups are first counted (a map-side partial count).  Groups of at most ``hot_rows`` rows are
-    numbered by an ordinary window.  Larger groups — there can be at most ``rows / hot_rows`` of
-    them, so their key list is small and is broadcast — are numbered in blocks of ``order_col``
-    values: positions inside (group, block) plus the row counts of the group's earlier blocks,
-    so a group holding a large share of all rows is still numbered by many tasks.
+    numbered by an ordinary window.  Larger groups — at most ``rows / hot_rows`` of them — are
+    numbered in blocks of ``order_col`` values: positions inside (group, block) plus the row counts
+    of the group's earlier blocks, so a group holding a large share of all rows is still numbered
+    by many tasks.  The hot-key list is joined without a broadcast hint: adaptive execution
+    broadcasts it when its measured size allows, and otherwise the join's partitioning on the
+    keys is the one the window needs anyway.
     """
     keys = list(keys)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = F.broadcast(sizes.where(F.col("_n") > F.lit(hot_rows)).select(*keys))
+    hot = sizes.where(F.col("_n") > F.lit(hot_rows)).select(*keys)
 
     cold = df.join(hot, keys, "left_anti")
     cold = cold.withColumn(out_col, F.row_number().over(Window.partitionBy(*keys).orderBy(order_col)).cast("int"))
