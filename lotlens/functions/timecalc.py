@@ -56,13 +56,21 @@ def epoch_micros(col: str | Column) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact ``floor(value / divisor)`` of a long, as a long.
+    """Exact ``floor(value / divisor)`` of a long, as a long, for a positive ``divisor``.
 
-    ``value - pmod(value, divisor)`` is an exact multiple of ``divisor``, so the one division left
-    only has to land on an integer; rounding it removes any binary error.
+    ``value - pmod(value, divisor)`` is an exact multiple of ``divisor``.  For divisors of 4096
+    and more the quotient of any long stays below 2^51, so one binary division lands on it and
+    rounding removes the error.  Smaller divisors divide as decimals: the quotient's fraction is
+    then at least 1/4096 away from the next integer, so the decimal result's 6-digit rounding can
+    never cross it.
     """
+    if divisor <= 0:
+        raise ValueError("divisor must be positive")
     d = F.lit(divisor).cast("long")
-    return F.round((value - F.pmod(value, d)) / d).cast("long")
+    multiple = value - F.pmod(value, d)
+    if divisor >= 4096:
+        return F.round(multiple / d).cast("long")
+    return F.floor(value.cast("decimal(19,0)") / F.lit(divisor).cast("decimal(4,0)")).cast("long")
 
 
 def round_half_away_div(value: Column, divisor: int) -> Column:
