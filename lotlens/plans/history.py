@@ -224,7 +224,11 @@ def wait_bottleneck(history: DataFrame) -> DataFrame:
     Ties go to the lowest process code as text.  Zero and negative waits (early starts) are never
     flagged and lots without a positive wait give no row.
     """
-    latest = latest_visits(history, ["waiting_days"])
+    return bottleneck_of(latest_visits(history, ["waiting_days"]))
+
+
+def bottleneck_of(latest: DataFrame) -> DataFrame:
+    """The bottleneck step per lot from already chosen latest visits (with ``waiting_days``)."""
     waits = latest.select(*STEP, days_to_hours("waiting_days").alias("time_waiting_hr")).where(
         F.col("time_waiting_hr") > 0
     )

@@ -45,13 +45,14 @@ def lot_scorecard(
     as_of: dt.datetime,
 ) -> DataFrame:
     """One row per lot of the history, combining all factors at ``as_of``."""
-    latest = history_reports.latest_visits(history, ["actual_days"])
+    # One top-1 aggregation serves both the hours and the bottleneck.
+    latest = history_reports.latest_visits(history, ["actual_days", "waiting_days"])
     route = latest.groupBy(*LOT).agg(
         F.count(F.lit(1)).alias("steps"),
         F.sum(days_to_hours("actual_days")).cast("decimal(30,2)").alias("total_actual_hr"),
     )
 
-    bottleneck = history_reports.wait_bottleneck(history).select(
+    bottleneck = history_reports.bottleneck_of(latest).select(
         *LOT, F.col("process_code").alias("bottleneck_process")
     )
 
