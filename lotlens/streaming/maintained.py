@@ -7,7 +7,8 @@ left off.
 
 Late records are never dropped, so instead of keeping an ever-growing aggregation state, every
 micro-batch is reduced to a small partial result and written under ``partials/batch_id=N``,
-partitioned like the result table.  The batch then recomputes only the result partitions it
+partitioned like the result table (by month, or by department and lot bucket for the overview).
+The batch then recomputes only the result partitions it
 touched from all partials of those partitions (sums add up, the latest visit is a maximum) and
 swaps them in with dynamic partition overwrite.  Both writes are keyed by the batch, so a
 micro-batch replayed after a stop rewrites its own output instead of being counted twice.
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,11 +70,15 @@ def run_partials(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partial = reduce(batch).persist()
-        partial.write.mode("overwrite").partitionBy(*parts).parquet(f"{state_dir}/partials/batch_id={batch_id}")
+        # One file per partition: rows of a partition are brought together before writing.
+        partial.repartition(*parts).write.mode("overwrite").partitionBy(*parts).parquet(
+            f"{state_dir}/partials/batch_id={batch_id}"
+        )
         touched = partial.select(*parts).distinct()
         merged = merge(read_partials(spark, state_dir, partial_schema).join(touched, parts, "left_semi"))
         (
-            merged.write.mode("overwrite")
+            merged.repartition(*parts)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*parts)
             .parquet(f"{state_dir}/result")
@@ -113,19 +118,27 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 # ---------------------------------------------------------------- breakdown totals
 
-_BREAKDOWN_PARTIAL = "lineinfo_id long, day date, breakdowns long, minutes long"
+# Result tables of daily totals are partitioned by month: a late row touches one or two months,
+# and a month of totals stays small however large the record tables grow.
+def _month(day: Column) -> Column:
+    return F.trunc(day, "month")
+
+
+_BREAKDOWN_COLUMNS = ["lineinfo_id", "day", "breakdowns", "minutes"]
+_BREAKDOWN_PARTIAL = "lineinfo_id long, day date, breakdowns long, minutes long, month date"
 
 
 def breakdown_partial(batch: DataFrame) -> DataFrame:
-    return (
+    totals = (
         breakdowns(batch)
         .groupBy("lineinfo_id", day_of("requested_ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("breakdowns"), F.sum("minutes").alias("minutes"))
     )
+    return totals.withColumn("month", _month(F.col("day")))
 
 
 def breakdown_merge(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("lineinfo_id", "day").agg(
+    return partials.groupBy("lineinfo_id", "day", "month").agg(
         F.sum("breakdowns").cast("long").alias("breakdowns"), F.sum("minutes").cast("long").alias("minutes")
     )
 
@@ -133,30 +146,34 @@ def breakdown_merge(partials: DataFrame) -> DataFrame:
 def breakdown_stream_totals(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Per line and day: breakdown count and minutes, kept current as maintenance requests arrive.
 
-    The result table is partitioned by day; each micro-batch rewrites the days it touched."""
+    The result table is partitioned by month; each micro-batch rewrites the months it touched."""
     stream = read_arrivals(spark, landing_dir, "maintenance_log", max_files_per_trigger)
     run_partials(
-        stream, state_dir, breakdown_partial, "breakdown_stream_totals", ["day"], breakdown_merge, _BREAKDOWN_PARTIAL
+        stream, state_dir, breakdown_partial, "breakdown_stream_totals", ["month"], breakdown_merge, _BREAKDOWN_PARTIAL
     )
-    return read_result(spark, state_dir, _BREAKDOWN_PARTIAL)
+    return read_result(spark, state_dir, _BREAKDOWN_PARTIAL).select(*_BREAKDOWN_COLUMNS)
 
 
 # ---------------------------------------------------------------- defect totals
 
-_DEFECT_PARTIAL = "department string, process_code string, day date, records long, defect_rows long, def_qty long"
+_DEFECT_COLUMNS = ["department", "process_code", "day", "records", "defect_rows", "def_qty"]
+_DEFECT_PARTIAL = (
+    "department string, process_code string, day date, records long, defect_rows long, def_qty long, month date"
+)
 
 
 def defect_partial(batch: DataFrame) -> DataFrame:
     rows = normalized_defects(batch)
-    return rows.groupBy("department", "process_code", day_of("process_start_ts").alias("day")).agg(
+    totals = rows.groupBy("department", "process_code", day_of("process_start_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("is_defect"), 1)).alias("defect_rows"),
         F.coalesce(F.sum(F.when(F.col("is_defect"), F.col("def_qty"))), F.lit(0)).cast("long").alias("def_qty"),
     )
+    return totals.withColumn("month", _month(F.col("day")))
 
 
 def defect_merge(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("department", "process_code", "day").agg(
+    return partials.groupBy("department", "process_code", "day", "month").agg(
         F.sum("records").cast("long").alias("records"),
         F.sum("defect_rows").cast("long").alias("defect_rows"),
         F.sum("def_qty").cast("long").alias("def_qty"),
@@ -165,24 +182,28 @@ def defect_merge(partials: DataFrame) -> DataFrame:
 
 def defect_stream_totals(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Per department, process and day: records, defect rows and defect quantity, kept current as
-    defect records arrive.  The result table is partitioned by day."""
+    defect records arrive.  The result table is partitioned by month."""
     stream = read_arrivals(spark, landing_dir, "defect_log", max_files_per_trigger)
-    run_partials(stream, state_dir, defect_partial, "defect_stream_totals", ["day"], defect_merge, _DEFECT_PARTIAL)
-    return read_result(spark, state_dir, _DEFECT_PARTIAL)
+    run_partials(stream, state_dir, defect_partial, "defect_stream_totals", ["month"], defect_merge, _DEFECT_PARTIAL)
+    return read_result(spark, state_dir, _DEFECT_PARTIAL).select(*_DEFECT_COLUMNS)
 
 
 # ---------------------------------------------------------------- overview upsert
 
 
 # Overview partitions: department and a hash bucket of the lot, so a micro-batch rewrites only the
-# buckets of the lots it brought.
-LOT_BUCKETS = 64
+# buckets of the lots it brought.  The count must stay the same for the life of a state folder.
+LOT_BUCKETS = 16
+
+
+def lot_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("lot_no"), F.lit(buckets)).cast("int")
 
 
-def overview_partial(batch: DataFrame) -> DataFrame:
+def overview_partial(batch: DataFrame, buckets: int = LOT_BUCKETS) -> DataFrame:
     """The best visit per step among the batch's records, with its lot bucket."""
     best = latest_per_group(batch, STEP, VISIT_RECENCY)
-    return best.withColumn("lot_bucket", F.pmod(F.xxhash64("lot_no"), F.lit(LOT_BUCKETS)).cast("int"))
+    return best.withColumn("lot_bucket", lot_bucket(buckets))
 
 
 def overview_stream_upsert(
@@ -192,6 +213,7 @@ def overview_stream_upsert(
     processes: DataFrame,
     lot_types: DataFrame,
     max_files_per_trigger: int = 1,
+    buckets: int = LOT_BUCKETS,
 ) -> DataFrame:
     """The lot overview, kept current as visit records arrive in any order.
 
@@ -205,11 +227,17 @@ def overview_stream_upsert(
     def merge(candidates: DataFrame) -> DataFrame:
         best = latest_per_group(candidates, [*STEP, "lot_bucket"], VISIT_RECENCY)
         rows = history_reports.lot_overview(best.drop("lot_bucket"), processes, lot_types)
-        return rows.withColumn("lot_bucket", F.pmod(F.xxhash64("lot_no"), F.lit(LOT_BUCKETS)).cast("int"))
+        return rows.withColumn("lot_bucket", lot_bucket(buckets))
 
     stream = read_arrivals(spark, landing_dir, "lot_history", max_files_per_trigger)
     run_partials(
-        stream, state_dir, overview_partial, "overview_stream_upsert", ["department", "lot_bucket"], merge, partial_schema
+        stream,
+        state_dir,
+        lambda batch: overview_partial(batch, buckets),
+        "overview_stream_upsert",
+        ["department", "lot_bucket"],
+        merge,
+        partial_schema,
     )
     overview_schema = history_reports.lot_overview(
         spark.createDataFrame([], history_schema), processes, lot_types
