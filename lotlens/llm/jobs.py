@@ -3,14 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotlens.llm import neardup
+from lotlens.llm import decontamination, mixing, neardup, quality, sharding
+
+SHARDS = 40
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def _trusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/labels.parquet").where("quality = 1").select("doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with their place and alignment score."""
+    return decontamination.benchmark_leaks(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words to take from each document for a mix of 1.5 times the corpus by source weights."""
+    return mixing.mix_sources(_documents(spark, source_dir))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics and the quality verdict of every document."""
+    docs = _documents(spark, source_dir)
+    return quality.quality_report(docs, quality.likelihood_ratios(docs, _trusted(spark, source_dir)))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's shard and place, for files that can be skipped by language, source and size."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = _documents(spark, source_dir).select("doc_id", "lang", "source", size.alias("size"), checksum.alias("text_crc32"))
+    sharded = sharding.shard_by_metadata(docs, ["lang", "source", "size"], SHARDS)
+    unchanged = F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", unchanged, "lang", "source")
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     return neardup.near_duplicates(_documents(spark, source_dir), words=3, similarity=0.85)

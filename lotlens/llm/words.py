@@ -8,6 +8,7 @@ of bounded size, and a text longer than a block makes a block of its own.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,6 +40,7 @@ _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _CODES_LOWER = _CODES[_LOWER]
+_CODES_PLAIN = np.where(np.isin(_LOWER, np.frombuffer(string.punctuation.encode(), np.uint8)), np.uint64(0), _CODES_LOWER)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -74,12 +76,14 @@ class Words:
         """The text that each word is in."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
-    def hashes(self, lower: bool = False) -> np.ndarray:
-        """A 64-bit hash of each word; ``lower`` ignores the case of A-Z."""
+    def hashes(self, lower: bool = False, plain: bool = False) -> np.ndarray:
+        """A 64-bit hash of each word; ``lower`` ignores the case of A-Z, ``plain`` also ASCII
+        punctuation at the word's end."""
+        codes = _CODES_PLAIN if plain else _CODES_LOWER if lower else _CODES
         n = len(self.data)
         power, inverse = _powers_up_to(n + 1)
         total = np.zeros(n + 1, np.uint64)
-        np.cumsum((_CODES_LOWER if lower else _CODES)[self.data] * power[:n], out=total[1:])
+        np.cumsum(codes[self.data] * power[:n], out=total[1:])
         return mix((total[self.end] - total[self.start]) * inverse[self.start])
 
 
