@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm import decontamination, mixing, neardup, quality, sharding
+from lotlens.llm import decontamination, extraction, linededup, mixing, neardup, quality, sharding, tokencount, tokenfile, toxicity
 
 SHARDS = 40
+TOKEN_LIMIT = 1024
+END_OF_DOCUMENT = 2
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,6 +38,50 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_report(docs, quality.likelihood_ratios(docs, _trusted(spark, source_dir)))
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_pages(spark.read.parquet(f"{source_dir}/pages.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, by a network trained on four fifths of the labels.
+
+    ``held_out`` marks documents that it never learns from, by a checksum of their id.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _documents(spark, source_dir)
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out)
+    scores = toxicity.score_toxicity(docs, toxicity.train_on_sample(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the multi-line passages that earlier documents have."""
+    return linededup.drop_repeated_chunks(_documents(spark, source_dir))
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Exact token count of every document, and how much of it fits into 1,024 tokens.
+
+    ``tokenizer_dir`` holds the vocabulary files; by default it is the environment's ``TOKENIZER_DIR``.
+    """
+    return tokencount.token_counts(_documents(spark, source_dir), _tokenizer("byte_bpe_50k.json", tokenizer_dir), TOKEN_LIMIT)
+
+
+def token_files(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to binary files and list each document as read back.
+
+    ``tokenizer_dir`` holds the vocabulary files; by default it is the environment's ``TOKENIZER_DIR``.
+    """
+    path = tokenfile.token_file_path(spark)
+    tokenfile.write_tokens(_documents(spark, source_dir), path, _tokenizer("word_bpe_49k.json", tokenizer_dir), END_OF_DOCUMENT)
+    return tokenfile.read_documents(spark, path)
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's shard and place, for files that can be skipped by language, source and size."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
