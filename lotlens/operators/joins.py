@@ -17,5 +17,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MASTER_BROADCAST_ROWS) ->
     is meant for, and a master that has grown past the bound silently falls back to a
     sort-merge join instead of exhausting executor memory.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def has_at_most(df: DataFrame, max_rows: int = MASTER_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has no more than ``max_rows`` rows; reads one row beyond them at most."""
+    return df.limit(max_rows + 1).count() <= max_rows

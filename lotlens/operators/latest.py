@@ -29,10 +29,3 @@ def _keyed(order: Sequence[Key], payload: Sequence[str]) -> Column:
     """``struct(k: order, v: payload)``: compares by the order first, and the order is total, so
     the payload never decides (cheaper than ``max_by`` with a struct key)."""
     return F.struct(order_struct(order).alias("k"), F.struct(*[F.col(c) for c in payload]).alias("v"))
-
-
-def earliest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Key]) -> DataFrame:
-    """One row per ``keys``: the row that is smallest under ``order``."""
-    payload = [c for c in df.columns if c not in keys]
-    best = F.min(_keyed(order, payload)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.v.{c}").alias(c) for c in payload])

@@ -40,8 +40,7 @@ def report_export(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.d
     """Write every lot report as its own dataset under ``root``, partitioned by department, and
     return the manifest (report, department, rows) read back from the written files.
 
-    Each dataset is replaced partition by partition at commit, so a rerun replaces earlier output
-    and a stopped run leaves complete partitions only.
+    A rerun replaces each dataset as a whole, and a stopped run leaves the last complete one.
     """
     manifest = None
     for name, df in lot_reports(tables, as_of).items():

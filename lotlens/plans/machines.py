@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import NO_MAINTENANCE_TEXT, as_text
 from lotlens.functions.timecalc import hours_between_literal, instant_cutoff, outage_minutes, since, ts_literal
-from lotlens.operators.joins import broadcast_if_small
+from lotlens.operators.joins import broadcast_if_small, has_at_most
 from lotlens.operators.sequence import HOUR_MICROS, time_bucket
 
 BREAKDOWN_CODE = "WR"
@@ -84,7 +84,11 @@ def machine_downtime(
         their_lines = visits.join(lines, MACHINE_KEY).select("lineinfo_id").distinct()
         maintenance = maintenance.join(their_lines, "lineinfo_id", "left_semi")
     stats = line_downtime(maintenance, as_of, lookback_days)
-    joined = visits.join(lines, MACHINE_KEY, "left").join(stats, "lineinfo_id", "left")
+    # A line's figures go to its machines first, so visits are never shuffled by line.
+    figures = lines.join(stats, "lineinfo_id", "left")
+    if has_at_most(machines):
+        figures = F.broadcast(figures)
+    joined = visits.join(figures, MACHINE_KEY, "left")
     head = [] if distinct_steps else ["row_id"]
     return joined.select(
         *head,

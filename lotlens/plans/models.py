@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions.timecalc import floor_div, instant_cutoff, micros_between, since, ts_literal
+from lotlens.functions.timecalc import floor_div, instant_cutoff, micros_between, ts_literal
 from lotlens.operators.ordering import Key
 from lotlens.operators.sequence import asof_last
 from lotlens.plans.defects import RUN_KEYS, normalized_defects, runs_from_rows
@@ -173,8 +173,3 @@ def line_breakdown_forecast(
     kind, k = CANDIDATES[best]
     forecast = F.greatest(_candidate(F.col("w"), 0, kind, k), F.lit(0.0))
     return hist.select("lineinfo_id", forecast.cast("double").alias("forecast_min"))
-
-
-def forecast_since(maintenance: DataFrame, start: dt.datetime) -> DataFrame:
-    """Breakdowns requested at or after ``start`` (used to check a forecast afterwards)."""
-    return breakdowns(maintenance).where(since("requested_ts", start))

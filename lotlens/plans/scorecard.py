@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import days_to_hours
-from lotlens.operators.joins import broadcast_if_small
+from lotlens.operators.joins import has_at_most
 from lotlens.plans import defects as defect_reports
 from lotlens.plans import history as history_reports
 from lotlens.plans import machines as machine_reports
@@ -63,12 +63,14 @@ def lot_scorecard(
         .agg(F.count(F.lit(1)).alias("flagged_operator_visits"))
     )
 
-    lines = broadcast_if_small(machines.select(*machine_reports.MACHINE_KEY, "lineinfo_id").distinct())
-    lot_lines = history.select(*LOT, "process_code", "machine_name").join(lines, machine_reports.MACHINE_KEY)
-    lot_lines = lot_lines.select(*LOT, "lineinfo_id").distinct()
     stats = machine_reports.line_downtime(maintenance, as_of)
+    lines = machines.select(*machine_reports.MACHINE_KEY, "lineinfo_id").distinct().join(stats, "lineinfo_id")
+    if has_at_most(machines):
+        lines = F.broadcast(lines)
+    lot_lines = history.select(*LOT, "process_code", "machine_name").join(lines, machine_reports.MACHINE_KEY)
     downtime = (
-        lot_lines.join(stats, "lineinfo_id")
+        lot_lines.select(*LOT, "lineinfo_id", "bm_time_sum_min")
+        .distinct()
         .groupBy(*LOT)
         .agg(F.sum("bm_time_sum_min").alias("downtime_min"))
     )

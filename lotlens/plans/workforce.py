@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import days_to_hours_exact
-from lotlens.functions.timecalc import hours_between
+from lotlens.functions.timecalc import calendar_cutoff, hours_between, since
 from lotlens.operators.ordering import Key
 from lotlens.operators.sequence import HOUR_MICROS, asof_with_predecessor, running_count_before, trailing_sum
 from lotlens.plans.history import HISTORY_LOOKBACK_DAYS, recent_visits
@@ -44,6 +44,8 @@ def operator_handover(
     per_operator = history.groupBy(*STEP, "emp_code").agg(F.max("start_ts").alias("_last"))
     probes = per_operator.withColumn("step_ts", F.max("_last").over(Window.partitionBy(*STEP))).where(
         F.col("emp_code").isNotNull()
+        # A step that last started before the oldest candidate has none.
+        & since("step_ts", calendar_cutoff(as_of, lookback_days))
     ).select(*STEP, "step_ts", "emp_code")
     runs = recent_visits(history, as_of, lookback_days).where(F.col("emp_code").isNotNull())
     runs = runs.select("row_id", *by, F.col("lot_no").alias("run_lot_no"), "start_ts")

@@ -153,7 +153,7 @@ class DepartmentTables(TableSource):
     """One stored table per department, read as one table with a ``department`` column.
 
     ``names`` maps (table, department) to the stored name, e.g.
-    ``("lot_history", "MT600") -> "MT600A_PTH0001"``; ``inner`` reads each stored table (its
+    ``("lot_history", "MT600") -> "MT600A_visits"``; ``inner`` reads each stored table (its
     column maps rename stored columns) and ``department`` is added as a literal.  The union is a
     plain ``unionByName``: each department's scan keeps its own filter and column pruning.
     """

@@ -19,13 +19,15 @@ seen and drops requests for hours already closed, so its state stays bounded.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import functools
+import operator
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lotlens.functions.timecalc import day_of
+from lotlens.functions.timecalc import day_of, epoch_micros
 from lotlens.operators.latest import latest_per_group
 from lotlens.operators.ordering import VISIT_RECENCY
 from lotlens.plans import history as history_reports
@@ -35,17 +37,36 @@ from lotlens.plans.requests import VALID, validate_requests
 from lotlens.sources.schemas import STEP, TABLE_SCHEMAS
 
 
+#: Files that one micro-batch takes at most.
+FILES_PER_TRIGGER = 1000
+
+
 def read_arrivals(
-    spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Stream of ``table`` records from parquet files in ``landing_dir`` whose names start with
-    the table name (for example ``lot_history.parquet`` or ``lot_history-0001.parquet``)."""
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    """Stream of ``table`` records that arrive in ``landing_dir``.
+
+    Records come either as part files in a folder ``<table>.parquet``, or as files whose names
+    start with the table name (``lot_history.parquet``, ``lot_history-0001.parquet``).  Raises
+    if there is neither, since a stream over nothing would end without a word.
+    """
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{landing_dir}/{table}.parquet")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(folder) and fs.getFileStatus(folder).isDirectory():
+        return stream.parquet(folder.toString())
+    if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{landing_dir}/{table}*.parquet")):
+        raise FileNotFoundError(f"no {table} records in {landing_dir}")
+    return stream.option("pathGlobFilter", f"{table}*.parquet").parquet(landing_dir)
+
+
+def reduce_or(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.or_, conditions)
+
+
+def reduce_and(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.and_, conditions)
 
 
 def run_partials(
@@ -74,8 +95,15 @@ def run_partials(
         partial.repartition(*parts).write.mode("overwrite").partitionBy(*parts).parquet(
             f"{state_dir}/partials/batch_id={batch_id}"
         )
-        touched = partial.select(*parts).distinct()
-        merged = merge(read_partials(spark, state_dir, partial_schema).join(touched, parts, "left_semi"))
+        # As literals, the touched partitions (a few months, or departments times buckets) prune the read.
+        touched = partial.select(*parts).distinct().collect()
+        if not touched:
+            partial.unpersist()
+            return
+        of_batch = reduce_or(
+            reduce_and(F.col(c).isNull() if row[c] is None else F.col(c) == F.lit(row[c]) for c in parts) for row in touched
+        )
+        merged = merge(read_partials(spark, state_dir, partial_schema).where(of_batch))
         (
             merged.repartition(*parts)
             .write.mode("overwrite")
@@ -143,7 +171,7 @@ def breakdown_merge(partials: DataFrame) -> DataFrame:
     )
 
 
-def breakdown_stream_totals(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def breakdown_stream_totals(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Per line and day: breakdown count and minutes, kept current as maintenance requests arrive.
 
     The result table is partitioned by month; each micro-batch rewrites the months it touched."""
@@ -180,7 +208,7 @@ def defect_merge(partials: DataFrame) -> DataFrame:
     )
 
 
-def defect_stream_totals(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def defect_stream_totals(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Per department, process and day: records, defect rows and defect quantity, kept current as
     defect records arrive.  The result table is partitioned by month."""
     stream = read_arrivals(spark, landing_dir, "defect_log", max_files_per_trigger)
@@ -212,7 +240,7 @@ def overview_stream_upsert(
     state_dir: str,
     processes: DataFrame,
     lot_types: DataFrame,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     buckets: int = LOT_BUCKETS,
 ) -> DataFrame:
     """The lot overview, kept current as visit records arrive in any order.
@@ -250,7 +278,7 @@ def overview_stream_upsert(
 
 
 def request_stream_validation(
-    spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Labels requests as they arrive: valid ones are appended to the request table, missing and
     malformed ones to quarantine.  Returns both, which together equal the batch validation."""
@@ -305,13 +333,14 @@ def breakdown_stream_watermarked(
     stream = read_arrivals(spark, landing_dir, "maintenance_log", max_files_per_trigger)
     hourly = (
         breakdowns(stream)
-        .withColumn("event_ts", F.col("requested_ts").cast("timestamp"))
+        # The wall-clock value read as UTC, so hours are whole whatever the session's time zone.
+        .withColumn("event_ts", F.timestamp_micros(epoch_micros("requested_ts")))
         .withWatermark("event_ts", watermark)
         .groupBy(F.window("event_ts", "1 hour"), "lineinfo_id")
         .agg(F.count(F.lit(1)).alias("breakdowns"))
         .select(
             "lineinfo_id",
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
+            F.expr("timestamp_ntz'1970-01-01' + make_dt_interval(0, int(unix_seconds(window.start) div 3600))").alias("hour_start"),
             "breakdowns",
         )
     )

@@ -324,16 +324,16 @@ def test_department_tables_are_read_as_one(spark, tmp_path):
 
     # Made-up per-department process masters stored under coded column names.
     for dept, name in (("MT600", "STEP_A"), ("MT300", "STEP_B")):
-        spark.createDataFrame([("0010", name)], "NOC0008 string, DHC0013 string").write.parquet(
-            str(tmp_path / f"{history_prefix(dept)}_PTM0014.parquet")
+        spark.createDataFrame([("0010", name)], "step_code string, step_title string").write.parquet(
+            str(tmp_path / f"{history_prefix(dept)}_steps.parquet")
         )
     inner = ParquetSource(
         base_path=str(tmp_path),
-        column_maps={"process_master": {"process_code": "NOC0008", "process_name": "DHC0013"}},
+        column_maps={"process_master": {"process_code": "step_code", "process_name": "step_title"}},
     )
     src = DepartmentTables(
         inner=inner,
-        names={("process_master", d): f"{history_prefix(d)}_PTM0014" for d in ("MT600", "MT300")},
+        names={("process_master", d): f"{history_prefix(d)}_steps" for d in ("MT600", "MT300")},
         departments=("mt600", "MT300"),
     )
     got = sorted(tuple(r) for r in src.read(spark, "process_master").collect())
