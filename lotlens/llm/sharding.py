@@ -8,6 +8,7 @@ ranges in all columns at once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lotlens.sources.storage import cut_lineage
+from lotlens.sources.storage import storage_dir
 
 LEVEL_BITS = 5
 
@@ -63,6 +64,13 @@ def _curve(*levels: pd.Series) -> pd.Series:
     return pd.Series(hilbert_index(np.stack(levels, axis=1), LEVEL_BITS))
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """Continue from a copy in the shared storage: compressed, since rows may hold whole texts."""
+    path = f"{storage_dir(rows.sparkSession)}/ordered/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def shard_by_metadata(docs: DataFrame, dimensions: Sequence[str], shards: int, id_col: str = "doc_id") -> DataFrame:
     """Cut all rows into ``shards`` runs along the Hilbert curve of ``dimensions``.
 
@@ -85,7 +93,7 @@ def shard_by_metadata(docs: DataFrame, dimensions: Sequence[str], shards: int, i
     order = ["place", "spread", f"row.{id_col}"]
     # The ids that Spark gives hold the partition above bit 33 and the row's number in it below.
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = cut_lineage(ordered.select("row", F.monotonically_increasing_id().alias("at")))
+    ordered = _written(ordered.select("row", F.monotonically_increasing_id().alias("at")))
     part = F.shiftright("at", 33)
     parts = ordered.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
     every = W.partitionBy(F.lit(0))
