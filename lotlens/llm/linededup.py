@@ -1,6 +1,6 @@
 """Removing passages of several lines that repeat across a corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the last lines says so.  A cut depends on
+Texts are cut into chunks of lines where a rolling hash over the last lines has a local minimum.  A cut depends on
 those lines only, so a passage is cut alike wherever it stands and whatever precedes it.  Chunks
 of equal hash are candidates, and a chunk is removed only if its bytes equal those of the chunk's first occurrence, which stays.
 """
@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 from lotlens.llm.words import Words, mix, text_blocks
 from lotlens.sources.storage import cut_lineage
 
-#: Lines that decide on a cut after the last of them; a chunk has at least so many.
+#: Lines in the rolling hash, and the fewest lines of a chunk that is compared.
 ROLL = 2
-#: One of so many places is a cut.
-CUT = 2
 
 
 def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, Words, np.ndarray]:
@@ -38,9 +36,9 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, Words, np
     rolled = hashes.copy()
     for k in range(1, ROLL):
         rolled[k:] += mix(hashes[:-k] + np.uint64(k))
-    number = np.arange(len(start)) - lines.first[row]
-    cut = (mix(rolled) % np.uint64(CUT) == 0) & (number >= ROLL - 1)
-    cut[1:] &= ~cut[:-1] | (row[1:] != row[:-1])  # no chunk of one line between two cuts
+    # A cut is where the rolling hash is least among neighbours, so no two cuts are next to each other.
+    cut = np.zeros(len(start), bool)
+    cut[1:-1] = (rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] < rolled[2:]) & (row[:-2] == row[2:])
     cut[lines.first[1:][np.diff(lines.first) > 0] - 1] = True
     last = np.flatnonzero(cut)
     first = np.concatenate(([0], last[:-1] + 1))

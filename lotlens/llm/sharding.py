@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from lotlens.operators.joins import broadcast_if_small
 from lotlens.sources.storage import storage_dir
 
 LEVEL_BITS = 5
@@ -57,7 +58,8 @@ def _with_category_levels(rows: DataFrame, name: str, level: str) -> DataFrame:
     every = W.partitionBy(F.lit(0))
     before = F.coalesce(F.sum("_n").over(every.orderBy("_value").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     values = values.select("_value", F.floor(before * (1 << LEVEL_BITS) / F.sum("_n").over(every)).cast("int").alias(level))
-    return rows.join(values, F.col(name).eqNullSafe(F.col("_value"))).drop("_value")
+    # The rows may hold whole texts and a few values most of them, so rows are not shuffled by value.
+    return rows.join(broadcast_if_small(values), F.col(name).eqNullSafe(F.col("_value"))).drop("_value")
 
 
 def _curve(*levels: pd.Series) -> pd.Series:
