@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.llm.words import mix, split_words, text_blocks, windows
+from lotlens.operators.joins import broadcast_if_small
 
 #: Bits of an n-gram's hash, so the model has 2**16 entries whatever the size of the corpus.
 GRAM_BITS = 16
@@ -69,7 +70,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
     without any trusted document all ratios are 0.
     """
     known = trusted.select(F.col(id_col).alias("doc")).where("doc is not null").distinct().withColumn("good", F.lit(True))
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(known, "doc", "left")
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(broadcast_if_small(known), "doc", "left")
     counts = texts.select("text", "good").mapInArrow(_count, "gram long, raw long, trusted long")
     rows = counts.groupBy("gram").agg(F.sum("raw"), F.sum("trusted")).collect()  # 2**GRAM_BITS rows at most
     table = np.ones((2, 1 << GRAM_BITS))
