@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.plans import (
+    audit,
     defects,
     estimates,
     export,
@@ -24,6 +25,7 @@ from lotlens.plans import (
     models,
     quality,
     requests,
+    run_quality,
     scorecard,
     workforce,
 )
@@ -134,6 +136,11 @@ def operator_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     return workforce.operator_workload(h)
 
 
+def operator_process_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    return workforce.operator_process_matrix(h)
+
+
 # ---------------------------------------------------------------- machines and maintenance
 
 
@@ -294,6 +301,22 @@ def line_downtime_defect_link(spark: SparkSession, source_dir: str, as_of: dt.da
     return defects.line_downtime_defect_link(h, mm, m, d, as_of)
 
 
+def process_control_chart(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    return run_quality.process_control_chart(d, as_of)
+
+
+def defect_root_causes(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    h, mu, d = _read(spark, source_dir, "lot_history", "material_usage", "defect_log")
+    return run_quality.defect_root_causes(h, mu, d, as_of)
+
+
+def line_downtime_before_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log")
+    return run_quality.line_downtime_before_run(d, mm, m)
+
+
 def approx_heavy_defect_modes(spark: SparkSession, source_dir: str) -> DataFrame:
     (d,) = _read(spark, source_dir, "defect_log")
     return defects.heavy_defect_modes(d)
@@ -328,6 +351,25 @@ def requested_lot_overview(spark: SparkSession, source_dir: str, output: str | N
     return overview
 
 
+def requested_lot_audit(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Validates requests, quarantines rejected ones, writes every lot report for the requested lots
+    and returns one summary row per lot."""
+    (r,) = _read(spark, source_dir, "lot_requests")
+    tables = _all_tables(spark, source_dir)
+    root = output or job_dir(spark, "requested_lot_audit", source_dir)
+    validated = requests.validate_requests(r)
+    requests.rejected(validated).write.mode("overwrite").parquet(f"{root}/quarantine")
+    written = audit.write_reports(audit.reports_of_lots(tables, requests.requested_lots(validated), as_of), root)
+    return audit.requested_lot_audit(validated, tables, written, as_of)
+
+
+def unmatched_lot_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    h, mu, d = _read(spark, source_dir, "lot_history", "material_usage", "defect_log")
+    return quality.unmatched_lot_records(h, mu, d)
+
+
 def master_coverage_check(spark: SparkSession, source_dir: str) -> DataFrame:
     h, p, t = _read(spark, source_dir, "lot_history", "process_master", "lot_type_master")
     (mm,) = _maintenance(spark, source_dir, "machine_master")
@@ -378,6 +420,12 @@ ALL_TABLES = (
 MAINTENANCE_TABLES = ("machine_master", "maintenance_log")
 
 
+def _all_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """All tables that lot reports read, by name."""
+    tables = dict(zip(ALL_TABLES, _read(spark, source_dir, *ALL_TABLES)))
+    return tables | dict(zip(MAINTENANCE_TABLES, _maintenance(spark, source_dir, *MAINTENANCE_TABLES)))
+
+
 def visit_ingest(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Writes the curated history (partitioned by department) and its quarantine; returns the
     curated table."""
@@ -402,8 +450,7 @@ def report_export(
     spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Writes the seven lot reports under ``output`` and returns the manifest of rows written."""
-    tables = dict(zip(ALL_TABLES, _read(spark, source_dir, *ALL_TABLES)))
-    tables.update(zip(MAINTENANCE_TABLES, _maintenance(spark, source_dir, *MAINTENANCE_TABLES)))
+    tables = _all_tables(spark, source_dir)
     root = output or job_dir(spark, "report_export", source_dir)
     return export.report_export(spark, tables, as_of, root)
 
@@ -445,9 +492,10 @@ def defect_risk_scoring(
     spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, model_path: str | None = None
 ) -> DataFrame:
     """Trains on runs before ``as_of`` minus 30 days, saves the model and scores later runs."""
-    h, mu, d = _read(spark, source_dir, "lot_history", "material_usage", "defect_log")
+    h, d = _read(spark, source_dir, "lot_history", "defect_log")
+    mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log")
     path = model_path or job_dir(spark, "defect_risk_model", source_dir)
-    return models.defect_risk_scoring(h, mu, d, as_of, model_path=path)
+    return models.defect_risk_scoring(h, mm, m, d, as_of, model_path=path)
 
 
 def line_breakdown_forecast(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -219,49 +219,26 @@ def trailing_sum(
 
 
 def position_in_group(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    out_col: str = "position",
-    hot_rows: int = 100_000,
-    blocks: int = 1024,
+    df: DataFrame, keys: Sequence[str], order_col: str, out_col: str = "position", block_ids: int = 1_000_000
 ) -> DataFrame:
-    """Add the 1-based position of each row within ``keys`` by a unique numeric ``order_col``.
-
-    Groups are first counted (a map-side partial count).  Groups of at most ``hot_rows`` rows are
-    numbered by an ordinary window.  Larger groups — at most ``rows / hot_rows`` of them — are
-    numbered in blocks of ``order_col`` values: positions inside (group, block) plus the row counts
-    of the group's earlier blocks, so a group holding a large share of all rows is still numbered
-    by many tasks.  The hot-key list is joined without a broadcast hint: adaptive execution
-    broadcasts it when its measured size allows, and otherwise the join's partitioning on the
-    keys is the one the window needs anyway.
+    """Add the 1-based position of each row within ``keys`` by ``order_col``, a unique long.
+
+    Rows are numbered inside blocks of ``block_ids`` consecutive values, and each block adds the rows
+    of the group's earlier blocks.  As values are unique, no task numbers more than ``block_ids``
+    rows of a group, however large the group is.
     """
     keys = list(keys)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > F.lit(hot_rows)).select(*keys)
-
-    cold = df.join(hot, keys, "left_anti")
-    cold = cold.withColumn(out_col, F.row_number().over(Window.partitionBy(*keys).orderBy(order_col)).cast("int"))
-
-    big = df.join(hot, keys, "left_semi")
-    bounds = big.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return cold
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, (hi - lo) // blocks + 1)
     b = "_block"
-    data = big.withColumn(b, floor_div(F.col(order_col) - F.lit(lo), width))
-    w = Window.partitionBy(*keys, b).orderBy(order_col)
-    local = data.withColumn("_local", F.row_number().over(w))
+    data = df.withColumn(b, floor_div(F.col(order_col), block_ids))
+    local = data.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, b).orderBy(order_col)))
     counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_c"))
-    wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, b, F.coalesce(F.sum("_c").over(wb), F.lit(0)).alias("_before"))
-    numbered = (
-        local.join(offsets, [*keys, b], "left")
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, b, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
+    return (
+        local.join(offsets, [*keys, b])
         .withColumn(out_col, (F.col("_local") + F.col("_before")).cast("int"))
-        .drop("_local", "_before", b)
+        .select(*df.columns, out_col)
     )
-    return cold.unionByName(numbered)
 
 
 def asof_with_predecessor(

@@ -197,14 +197,17 @@ def process_defect_summary(defects: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def operator_defect_rate(history: DataFrame, defects: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Per department and operator of the step's overview visit: runs, input, defects, ratio."""
+def step_operators(history: DataFrame) -> DataFrame:
+    """The operator of each step's overview visit, where it has one."""
     from lotlens.plans.history import latest_visits
 
-    operators = latest_visits(history.select(*STEP, "row_id", "recency_key", "emp_code")).select(
-        *STEP, "emp_code"
-    ).where(F.col("emp_code").isNotNull())
-    runs = defect_ratio(defects, as_of).join(operators, STEP)
+    latest = latest_visits(history.select(*STEP, "row_id", "recency_key", "emp_code"))
+    return latest.select(*STEP, "emp_code").where(F.col("emp_code").isNotNull())
+
+
+def operator_defect_rate(history: DataFrame, defects: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per department and operator of the step's overview visit: runs, input, defects, ratio."""
+    runs = defect_ratio(defects, as_of).join(step_operators(history), STEP)
     return _rate(runs, ["department", "emp_code"]).select(
         "department", "emp_code", "runs", "input_qty", "def_qty", "def_ratio"
     )

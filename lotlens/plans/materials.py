@@ -52,8 +52,8 @@ def material_trace(history: DataFrame, materials: DataFrame, batch_columns: int
     """
     visits = position_in_group(history.select(*STEP, "row_id"), STEP, "row_id", out_col="_vi")
     mats = material_rows(materials).select(*STEP, "row_id", material_object(batch_columns).alias("_obj"))
-    mats = position_in_group(mats, STEP, "row_id", out_col="_mi")
-    mats = mats.withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy(*STEP)))
+    step = Window.partitionBy(*STEP)  # a step's materials are few, however often it is visited
+    mats = mats.withColumn("_mi", F.row_number().over(step.orderBy("row_id"))).withColumn("_m", F.count(F.lit(1)).over(step))
     joined = visits.drop("row_id").join(mats.drop("row_id"), STEP, "left")
     slot = F.when(F.col("_m").isNull(), F.col("_vi")).otherwise((F.col("_vi") - 1) * F.col("_m") + F.col("_mi"))
     return joined.select(
@@ -109,7 +109,7 @@ def material_trace_wide(trace: DataFrame, max_slots: int | None = None) -> DataF
 def material_trace_per_step(materials: DataFrame) -> DataFrame:
     """Each usable material row once, numbered within its step by row_id, with all four batches."""
     rows = usable_material_rows(materials)
-    rows = position_in_group(rows, STEP, "row_id", out_col="slot")
+    rows = rows.withColumn("slot", F.row_number().over(Window.partitionBy(*STEP).orderBy("row_id")))
     return rows.select(
         *STEP,
         "slot",
@@ -150,19 +150,18 @@ def batch_where_used(materials: DataFrame) -> DataFrame:
     """Per batch: lots and steps that used it, and the sorted distinct parts and departments.
 
     Uses are first reduced to one row per (batch, step) and then per (batch, lot), so every count
-    is a plain count and a widely used batch is summed from map-side partial results.
+    is a plain count and a widely used batch is summed from map-side partial results.  Parts and
+    departments are gathered apart from the counts, as sets that stay short however many lots
+    use the batch.
     """
-    per_step = batch_uses(materials).groupBy("batch", *STEP).agg(F.collect_set("material_part").alias("_parts"))
-    per_lot = per_step.groupBy("batch", *LOT).agg(
-        F.count(F.lit(1)).alias("_steps"),
-        F.array_distinct(F.flatten(F.collect_list("_parts"))).alias("_parts"),
-    )
-    return per_lot.groupBy("batch").agg(
-        F.count(F.lit(1)).alias("lots"),
-        F.sum("_steps").alias("steps"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_parts")))).alias("parts"),
+    uses = batch_uses(materials)
+    per_lot = uses.select("batch", *STEP).distinct().groupBy("batch", *LOT).agg(F.count(F.lit(1)).alias("_steps"))
+    counts = per_lot.groupBy("batch").agg(F.count(F.lit(1)).alias("lots"), F.sum("_steps").alias("steps"))
+    names = uses.groupBy("batch").agg(
+        F.array_sort(F.collect_set("material_part")).alias("parts"),
         F.array_sort(F.collect_set("department")).alias("departments"),
     )
+    return counts.join(names, "batch").select("batch", "lots", "steps", "parts", "departments")
 
 
 def batch_linked_lot_groups(materials: DataFrame) -> DataFrame:

@@ -20,17 +20,17 @@ from lotlens.operators.ordering import Key
 from lotlens.operators.sequence import asof_last
 from lotlens.plans.defects import RUN_KEYS, normalized_defects, runs_from_rows
 from lotlens.plans.machines import breakdowns
-from lotlens.plans.materials import batch_consistency
+from lotlens.plans.run_quality import line_downtime_before_run
 from lotlens.sources.schemas import STEP
 
 CATEGORICAL = ["department", "process_code", "model", "group_customer", "machine_no", "emp_code", "product_type"]
-NUMERIC = ["log_input", "wait_hr", "mixed_parts"]
+NUMERIC = ["log_input", "wait_hr", "log_down"]
 
 
-def run_features(history: DataFrame, materials: DataFrame, defects: DataFrame) -> DataFrame:
+def run_features(history: DataFrame, machines: DataFrame, maintenance: DataFrame, defects: DataFrame) -> DataFrame:
     """All runs (no cutoff, NULL keys dropped) with their start, label and features known when
     the run started: product attributes, input, the operator and waiting time of the step's last
-    visit started by then (an as-of join), and the step's mixed-batch parts."""
+    visit started by then (an as-of join), and the breakdown minutes of the machine's lines before the run."""
     rows = normalized_defects(defects).dropna(subset=RUN_KEYS)
     runs = runs_from_rows(rows).join(
         rows.groupBy(*RUN_KEYS).agg(F.min("process_start_ts").alias("run_ts")), RUN_KEYS
@@ -50,12 +50,10 @@ def run_features(history: DataFrame, materials: DataFrame, defects: DataFrame) -
         out_col="visit",
         strict=False,
     )
-    mixed = (
-        batch_consistency(materials)
-        .groupBy(*STEP)
-        .agg(F.count(F.when(F.col("mixed"), 1)).alias("mixed_parts"))
+    down = line_downtime_before_run(defects, machines, maintenance).groupBy(*RUN_KEYS).agg(
+        F.sum("bm_time_sum_min").cast("double").alias("down_min")
     )
-    feats = with_visit.join(mixed, STEP, "left")
+    feats = with_visit.join(down, RUN_KEYS, "left")
     return feats.select(
         *RUN_KEYS,
         "run_ts",
@@ -64,7 +62,7 @@ def run_features(history: DataFrame, materials: DataFrame, defects: DataFrame) -
         F.coalesce(F.col("visit.product_type"), F.lit("?")).alias("product_type"),
         F.coalesce(F.col("visit.wait_hr"), F.lit(0.0)).alias("wait_hr"),
         F.log1p(F.greatest(F.col("input_qty").cast("double"), F.lit(0.0))).alias("log_input"),
-        F.coalesce(F.col("mixed_parts"), F.lit(0)).cast("double").alias("mixed_parts"),
+        F.log1p(F.greatest(F.col("down_min"), F.lit(0.0))).alias("log_down"),
     )
 
 
@@ -87,7 +85,8 @@ def risk_pipeline() -> Pipeline:
 
 def defect_risk_scoring(
     history: DataFrame,
-    materials: DataFrame,
+    machines: DataFrame,
+    maintenance: DataFrame,
     defects: DataFrame,
     as_of: dt.datetime,
     recent_days: int = 30,
@@ -96,12 +95,13 @@ def defect_risk_scoring(
     """Risk (probability of any defect) of every run started at or after ``as_of`` minus
     ``recent_days``, from a model trained only on earlier runs.  The trained model is saved at
     ``model_path`` when given."""
-    # Fitting reads the features several times (indexing, then each optimiser pass): keep them.
-    runs = run_features(history, materials, defects).persist()
+    runs = run_features(history, machines, maintenance, defects)
     split = ts_literal(instant_cutoff(as_of, recent_days))
-    train = runs.where(F.col("run_ts") < split)
+    # Fitting reads the features several times (indexing, then each optimiser pass): keep them until then.
+    train = runs.where(F.col("run_ts") < split).persist()
     scored = runs.where(F.col("run_ts") >= split)
     model = risk_pipeline().fit(train)
+    train.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
     return score_runs(model, scored)

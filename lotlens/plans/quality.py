@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.operators.joins import broadcast_if_small
+from lotlens.sources.schemas import LOT, STEP
 
 
 def master_coverage_check(
@@ -55,3 +56,29 @@ def master_coverage_check(
         "visits",
     )
     return proc_rows.unionByName(type_rows).unionByName(mach_rows)
+
+
+def unmatched_lot_records(history: DataFrame, materials: DataFrame, defects: DataFrame) -> DataFrame:
+    """Defect and material records whose lot step no visit has, with the lot probably meant.
+
+    ``reason`` is ``process`` when the lot was visited but never at that process, ``padding`` when a
+    lot of the department differs only by spaces around it (the lowest such number is named), else
+    ``unknown``.
+    """
+    records = defects.select(F.lit("defect_log").alias("source"), "row_id", *STEP).unionByName(
+        materials.select(F.lit("material_usage").alias("source"), "row_id", *STEP)
+    )
+    steps = history.select(*STEP).distinct()
+    lots = steps.select(*LOT).distinct()
+    known = lots.withColumn("_known", F.lit(True))
+    trimmed = lots.groupBy("department", F.trim("lot_no").alias("_trimmed")).agg(F.min("lot_no").alias("_meant"))
+
+    unmatched = records.join(steps, STEP, "left_anti").withColumn("_trimmed", F.trim("lot_no"))
+    named = unmatched.join(known, LOT, "left").join(trimmed, ["department", "_trimmed"], "left")
+    return named.select(
+        "source",
+        "row_id",
+        *STEP,
+        F.when(F.col("_known"), "process").when(F.col("_meant").isNotNull(), "padding").otherwise("unknown").alias("reason"),
+        F.when(F.col("_known"), F.col("lot_no")).otherwise(F.col("_meant")).alias("probable_lot_no"),
+    )

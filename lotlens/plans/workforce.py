@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import days_to_hours_exact
-from lotlens.functions.timecalc import calendar_cutoff, hours_between, since
+from lotlens.functions.timecalc import calendar_cutoff, day_of, hours_between, since
 from lotlens.operators.ordering import Key
 from lotlens.operators.sequence import HOUR_MICROS, asof_with_predecessor, running_count_before, trailing_sum
 from lotlens.plans.history import HISTORY_LOOKBACK_DAYS, recent_visits
@@ -131,3 +131,14 @@ def operator_workload(history: DataFrame, window_hr: int = 12, limit_hr: float =
         (F.col("workload_hr") > F.lit(limit_hr)).alias("overloaded"),
     )
 
+
+def operator_process_matrix(history: DataFrame) -> DataFrame:
+    """Per operator and calendar month: the distinct processes the operator ran, sorted as text, and
+    their number.  Shows who is out of practice where."""
+    month = F.trunc(day_of("start_ts"), "month").alias("month")
+    ran = history.where(F.col("emp_code").isNotNull()).groupBy("department", "emp_code", month).agg(
+        F.array_sort(F.collect_set("process_code")).alias("process_codes")
+    )
+    return ran.select(
+        "department", "emp_code", "month", F.size("process_codes").cast("long").alias("processes"), "process_codes"
+    )

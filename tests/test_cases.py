@@ -369,5 +369,5 @@ def test_positions_of_hot_groups_match_a_plain_window(spark):
     rows = [("HOT", i * 7919 % 100_003) for i in range(500)] + [(f"G{i}", i * 13 + j) for i in range(60) for j in range(i % 3 + 1)]
     df = spark.createDataFrame(rows, "k string, id long")
     plain = df.withColumn("p", F.row_number().over(Window.partitionBy("k").orderBy("id")))
-    split = position_in_group(df, ["k"], "id", out_col="p", hot_rows=50, blocks=16)
+    split = position_in_group(df, ["k"], "id", out_col="p", block_ids=5_000)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
