@@ -1,8 +1,9 @@
 """Removing passages of several lines that repeat across a corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the last lines has a local minimum.  A cut depends on
-those lines only, so a passage is cut alike wherever it stands and whatever precedes it.  Chunks
-of equal hash are candidates, and a chunk is removed only if its bytes equal those of the chunk's first occurrence, which stays.
+Texts are cut into chunks of lines where a rolling hash over the last lines has a local minimum, and around every long
+line.  A cut depends on the lines next to it only, so a passage is cut alike wherever it stands and whatever precedes it.
+Chunks of equal hash are candidates, and a chunk counts as repeated only if its bytes equal those of its first occurrence,
+which stays.  Repeated chunks in a row are removed together if they are long enough to be a passage.
 """
 
 from __future__ import annotations
@@ -17,13 +18,17 @@ from pyspark.sql import functions as F
 from lotlens.llm.words import Words, mix, text_blocks
 from lotlens.sources.storage import cut_lineage
 
-#: Lines in the rolling hash, and the fewest lines of a chunk that is compared.
+#: Lines in the rolling hash, and the fewest lines of a chunk that is a passage by itself.
 ROLL = 2
+#: Bytes from which a line is a chunk of its own.
+LONG_LINE = 64
+#: Words from which repeated chunks in a row are a passage, even if each is a single line.
+PASSAGE_WORDS = 50
 
 
 def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, Words, np.ndarray]:
-    """Lines of a block of texts, its chunks of ``ROLL`` or more lines (without the last line's
-    break), and the number of lines of each chunk."""
+    """Lines of a block of texts, its chunks that are not blank (without the last line's break), and
+    the number of lines of each chunk."""
     breaks = np.flatnonzero(data == 10)
     start = np.unique(np.concatenate((offsets[:-1], breaks + 1)))
     start = start[start < len(data)]
@@ -36,14 +41,18 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, Words, np
     rolled = hashes.copy()
     for k in range(1, ROLL):
         rolled[k:] += mix(hashes[:-k] + np.uint64(k))
-    # A cut is where the rolling hash is least among neighbours, so no two cuts are next to each other.
+    # Among short lines a cut is where the rolling hash is least among neighbours.
     cut = np.zeros(len(start), bool)
     cut[1:-1] = (rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] < rolled[2:]) & (row[:-2] == row[2:])
+    long = end - start >= LONG_LINE
+    cut |= long
+    cut[:-1] |= long[1:]
     cut[lines.first[1:][np.diff(lines.first) > 0] - 1] = True
     last = np.flatnonzero(cut)
     first = np.concatenate(([0], last[:-1] + 1))
     size = last - first + 1
-    first, last, size = (x[size >= ROLL] for x in (first, last, size))
+    visible = np.concatenate(([0], np.cumsum(data > 32)))
+    first, last, size = (x[visible[end[last]] > visible[start[first]]] for x in (first, last, size))
     return lines, Words(data, start[first], end[last], np.searchsorted(first, lines.first), offsets), size
 
 
@@ -58,24 +67,34 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without their spans, and the number of lines they had."""
+    """Texts without the passages that their repeated chunks make up, and the number of lines they had."""
     for batch in batches:
         texts, n_lines, removed = [], [], []
         for text, spans in zip(batch.column(1), batch.column(2), strict=True):
-            data, at, parts = (text.as_py() or "").encode(), 0, []
-            spans = sorted((s["start"], s["size"], s["lines"]) for s in spans.as_py() or [])
-            for start, size, _ in spans:
-                parts.append(data[at:start])
-                at = min(len(data), start + size + 1)  # with its line break
+            data, at, parts, gone = (text.as_py() or "").encode(), 0, [], 0
+            runs: list[list[int]] = []  # start, end and most lines of a chunk; only white space parts the chunks of a run
+            for start, size, lines in sorted((s["start"], s["size"], s["lines"]) for s in spans.as_py() or []):
+                if runs and not data[runs[-1][1] : start].strip():
+                    runs[-1][1:] = start + size, max(runs[-1][2], lines)
+                else:
+                    runs.append([start, start + size, lines])
+            for start, end, lines in runs:
+                if lines >= ROLL or len(data[start:end].split()) >= PASSAGE_WORDS:
+                    parts.append(data[at:start])
+                    at = min(len(data), end + 1)  # with its line break
+                    gone += data.count(b"\n", start, end) + 1
             texts.append(b"".join([*parts, data[at:]]).decode())
             n_lines.append(data.count(b"\n") + bool(data) - data.endswith(b"\n"))
-            removed.append(sum(lines for _, _, lines in spans))
+            removed.append(gone)
         columns = [pa.array(texts, pa.string()), pa.array(n_lines, pa.int64()), pa.array(removed, pa.int64())]
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "text", "n_lines", "n_removed_lines"])
 
 
 def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every multi-line chunk that occurred before, in a document of smaller id or earlier in the same one.
+    """Remove every passage that occurred before, in documents of smaller id or earlier in the same one.
+
+    A passage is a run of repeated chunks with a chunk of ``ROLL`` lines or with ``PASSAGE_WORDS`` words; a single short
+    line that repeats stays.
 
     Returns per row of ``docs``: ``doc_id``, ``text`` (what remains; null gives an empty text), ``n_lines`` (before) and
     ``n_removed_lines``.  Rows that repeat an id and text share their chunks, so all of them keep a first occurrence.

@@ -136,8 +136,12 @@ def test_repeated_passages_go_from_later_documents(spark):
     passage = "\n".join(" ".join(prose(rng, 9)) for _ in range(20))
     own = ["\n".join(" ".join(prose(rng, 9)) for _ in range(3)) for _ in range(3)]
     rows = [(1, f"{own[0]}\n{passage}\n{own[1]}"), (2, f"{own[2]}\n{passage}"), (3, None), (4, passage), (5, "é\nlast line\n")]
+    # A long line shared inside other texts goes; a short one stays.
+    paragraph, remark = " ".join(prose(rng, 60)), "A remark that many make."
+    rows += [(k, f"{' '.join(prose(rng, 30))}\n{paragraph}\n\n{' '.join(prose(rng, 30))}\n{remark}\n{' '.join(prose(rng, 30))}") for k in (6, 7)]
     got = {r.doc_id: r for r in linededup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1].text == rows[0][1] and got[5].text == rows[4][1] and got[3].text == ""
+    assert got[6].text == rows[5][1] and got[7].text == rows[6][1].replace(paragraph + "\n", "") and got[7].n_removed_lines == 1
     assert got[2].text.startswith(own[2]) and got[2].n_removed_lines >= 10 and got[4].n_removed_lines >= 10
 
 
