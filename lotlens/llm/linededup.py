@@ -108,15 +108,15 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = found.groupBy("hash", "size").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeats = found.join(first.drop("n"), ["hash", "size"])
 
-    # Only texts with repeated chunks are read for the comparison.
+    # The comparison and the result join texts by the same key, so texts are shuffled once.
     spans = repeats.groupBy("key").agg(F.collect_list(F.struct("hash", "size", "start", "lines", "first")).alias("spans"))
-    texts = rows.dropDuplicates(["key"]).join(spans, "key").select("doc", "key", F.col("text").cast("binary").alias("data"), F.explode("spans").alias("s"))
+    texts = rows.join(spans, "key").select("doc", "key", F.col("text").cast("binary").alias("data"), F.explode("spans").alias("s"))
     parts = texts.select("doc", "key", "s.*", F.expr("substring(data, int(s.start) + 1, int(s.size))").alias("part"))
     is_first = F.struct("doc", "key", "start").eqNullSafe(F.col("first"))
-    originals = parts.where(is_first).select("hash", "size", F.col("part").alias("original"))
+    originals = parts.where(is_first).select("hash", "size", F.col("part").alias("original")).dropDuplicates(["hash", "size"])
     equal = parts.where(~is_first).join(originals, ["hash", "size"]).where("part = original")
 
-    gone = equal.groupBy("key").agg(F.collect_list(F.struct("start", "size", "lines")).alias("spans"))
+    gone = equal.groupBy("key").agg(F.collect_set(F.struct("start", "size", "lines")).alias("spans"))
     return rows.join(gone, "key", "left").select("doc", "text", "spans").mapInArrow(
         _cut_out, f"doc_id {kind}, text string, n_lines long, n_removed_lines long"
     )
