@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotlens.llm.words import Words, mix, text_blocks
 from lotlens.sources.storage import cut_lineage
 
-#: Lines in the rolling hash, and the fewest lines of a chunk that is a passage by itself.
+#: Lines in the rolling hash, and the fewest lines of a chunk that is a passage by itself.  Blank lines do not count.
 ROLL = 2
 #: Bytes from which a line is a chunk of its own.
 LONG_LINE = 64
@@ -27,13 +27,15 @@ PASSAGE_WORDS = 50
 
 
 def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, Words, np.ndarray]:
-    """Lines of a block of texts, its chunks that are not blank (without the last line's break), and
-    the number of lines of each chunk."""
+    """Lines of a block of texts that are not blank, its chunks (without the last line's break), and
+    the number of those lines in each chunk."""
     breaks = np.flatnonzero(data == 10)
     start = np.unique(np.concatenate((offsets[:-1], breaks + 1)))
     start = start[start < len(data)]
     row = np.searchsorted(offsets, start, "right") - 1
     end = np.minimum(np.append(breaks, len(data))[np.searchsorted(breaks, start)], offsets[row + 1])
+    visible = np.concatenate(([0], np.cumsum(data > 32)))
+    start, end, row = (x[visible[end] > visible[start]] for x in (start, end, row))
     lines = Words(data, start, end, np.searchsorted(start, offsets), offsets)
     if not len(start):
         return lines, lines, start
@@ -51,8 +53,6 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, Words, np
     last = np.flatnonzero(cut)
     first = np.concatenate(([0], last[:-1] + 1))
     size = last - first + 1
-    visible = np.concatenate(([0], np.cumsum(data > 32)))
-    first, last, size = (x[visible[end[last]] > visible[start[first]]] for x in (first, last, size))
     return lines, Words(data, start[first], end[last], np.searchsorted(first, lines.first), offsets), size
 
 

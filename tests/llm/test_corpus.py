@@ -145,6 +145,13 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert got[2].text.startswith(own[2]) and got[2].n_removed_lines >= 10 and got[4].n_removed_lines >= 10
 
 
+def test_repeated_headings_between_blank_lines_stay(spark):
+    rng = random.Random(4)
+    rows = [(k, "\n\n".join(x for part in ("Summary", "Methods", "Results") for x in (part, " ".join(prose(rng, 40))))) for k in range(6)]
+    got = linededup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(rows)
+
+
 def test_network_gradients_and_unseen_texts():
     rng = np.random.default_rng(0)
     network = toxicity.Network()
