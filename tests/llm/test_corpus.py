@@ -142,7 +142,7 @@ def test_repeated_passages_go_from_later_documents(spark):
     got = {r.doc_id: r for r in linededup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1].text == rows[0][1] and got[5].text == rows[4][1] and got[3].text == ""
     assert got[6].text == rows[5][1] and got[7].text == rows[6][1].replace(paragraph + "\n", "") and got[7].n_removed_lines == 1
-    assert got[2].text.startswith(own[2]) and got[2].n_removed_lines >= 10 and got[4].n_removed_lines >= 10
+    assert got[2].text == own[2] + "\n" and got[4].text == "" and got[2].n_removed_lines == got[4].n_removed_lines == 20
 
 
 def test_repeated_headings_between_blank_lines_stay(spark):
@@ -152,6 +152,25 @@ def test_repeated_headings_between_blank_lines_stay(spark):
     assert {r.doc_id: r.text for r in got} == dict(rows)
 
 
+def test_repeated_short_lines_go_whatever_surrounds_them(spark):
+    rng = random.Random(12)
+
+    def verse(lines: int, words: int = 9) -> list[str]:
+        return [" ".join(rng.choice(WORDS)[:4] + str(rng.randrange(99)) for _ in range(words)) for _ in range(lines)]
+
+    passages = [verse(6), verse(10, 8), [*verse(2), " ".join(prose(rng, 20)), *verse(3)], [*verse(3), "", *verse(3)]]
+    rows, left = [], {}
+    for k in range(40):
+        head, tail = verse(3), verse(3)
+        rows.append((k, "\n".join([*head, *passages[k % 4], *tail])))
+        left[k] = rows[-1][1] if k < 4 else "\n".join([*head, *tail])
+    # Of a line over and over, the first few stay: all others repeat them.
+    rows.append((50, "\n".join(["row row row your boat"] * 30)))
+    left[50] = "\n".join(["row row row your boat"] * 3) + "\n"
+    got = linededup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == left
+
+
 def test_network_gradients_and_unseen_texts():
     rng = np.random.default_rng(0)
     network = toxicity.Network()
