@@ -42,19 +42,23 @@ FILES_PER_TRIGGER = 1000
 
 
 def read_arrivals(
-    spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int = FILES_PER_TRIGGER, folder_at_once: bool = False
 ) -> DataFrame:
     """Stream of ``table`` records that arrive in ``landing_dir``.
 
     Records come either as part files in a folder ``<table>.parquet``, or as files whose names
     start with the table name (``lot_history.parquet``, ``lot_history-0001.parquet``).  Raises
-    if there is neither, since a stream over nothing would end without a word.
+    if there is neither, since a stream over nothing would end without a word.  With ``folder_at_once``
+    one micro-batch takes all part files that are in the folder, however many.
     """
     jvm = spark._jvm
     folder = jvm.org.apache.hadoop.fs.Path(f"{landing_dir}/{table}.parquet")
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.exists(folder) and fs.getFileStatus(folder).isDirectory():
+    stream = spark.readStream.schema(TABLE_SCHEMAS[table])
+    is_folder = fs.exists(folder) and fs.getFileStatus(folder).isDirectory()
+    if not (is_folder and folder_at_once):
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder:
         return stream.parquet(folder.toString())
     if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{landing_dir}/{table}*.parquet")):
         raise FileNotFoundError(f"no {table} records in {landing_dir}")
@@ -329,8 +333,11 @@ def breakdown_stream_watermarked(
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Per line and hour: breakdown count, each hour closed once the newest request seen is two
-    hours past it; requests for hours already closed are dropped."""
-    stream = read_arrivals(spark, landing_dir, "maintenance_log", max_files_per_trigger)
+    hours past it; requests for hours already closed are dropped.
+
+    Requests are late only against earlier arrivals.  The part files of a stored table are in no order of time,
+    so all that are in its folder are one arrival; ``max_files_per_trigger`` holds for single files."""
+    stream = read_arrivals(spark, landing_dir, "maintenance_log", max_files_per_trigger, folder_at_once=True)
     hourly = (
         breakdowns(stream)
         # The wall-clock value read as UTC, so hours are whole whatever the session's time zone.

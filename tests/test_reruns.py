@@ -11,12 +11,19 @@ from lotlens.streaming import maintained
 from test_support import rows_of_spark
 
 
-@pytest.mark.parametrize("job,table", [("breakdown_stream_totals", "maintenance_log"), ("request_stream_validation", "lot_requests")])
+@pytest.mark.parametrize(
+    "job,table",
+    [
+        ("breakdown_stream_totals", "maintenance_log"),
+        ("request_stream_validation", "lot_requests"),
+        ("breakdown_stream_watermarked", "maintenance_log"),
+    ],
+)
 def test_stream_reads_a_folder_of_part_files(spark, sf_small, tmp_path, job, table):
     rows = ParquetSource(base_path=sf_small).read(spark, table)
     rows.repartition(3).write.parquet(str(tmp_path / "landing" / f"{table}.parquet"))
     run = getattr(maintained, job)
-    folder = run(spark, str(tmp_path / "landing"), str(tmp_path / "a"), 1)
+    folder = run(spark, str(tmp_path / "landing"), str(tmp_path / "a"), max_files_per_trigger=1)
     file = run(spark, sf_small, str(tmp_path / "b"))
     assert folder.count() > 0
     assert sorted(map(repr, rows_of_spark(folder))) == sorted(map(repr, rows_of_spark(file)))
