@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg math".split())
 #: Elements that never belong to the main text.
-OUTSIDE = frozenset("head nav header footer aside form button select dialog menu object".split()) | RAW
-#: Words in class, id and role values of elements that never belong to the main text.
+OUTSIDE = frozenset("head nav header footer aside button select dialog menu object".split()) | RAW
+#: Elements whose class, id and role say nothing against their text.
+WHOLE = frozenset("html body main article".split())
+#: Words in class, id and role values of elements that, like forms, do not belong to the main text unless they surround it.
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header masthead menu modal nav navbar"
     " navigation newsletter notice pager pagination popup promo promoted related replies respond share sharing sidebar social sponsor sponsored subscribe widget".split()
@@ -33,6 +35,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 #: Elements that an opening tag of the same kind closes.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 BLOCKS_IN_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+#: Share of the page's text before an element that makes it a part after the article, not one around it.
+BEFORE = 0.1
 #: Share of the mean path weight that a content path reaches.
 THRESHOLD = 0.5
 #: Share of the selected text that the article element holds.
@@ -40,21 +44,26 @@ COVER = 0.8
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|([^<]+|<)", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_HEADING = re.compile(r"/h[1-6]\.")
+_ARTICLE = re.compile(r"/(?:article|main)\.")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、؟]")
 
 
 class Element:
-    __slots__ = ("tag", "label", "parent", "outside", "depth")
+    __slots__ = ("tag", "label", "parent", "outside", "doubtful", "depth")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if attributes else ""
         self.tag, self.parent = tag, parent
         self.label = f"{parent.label if parent else ''}/{tag}.{names}"
-        own = tag in OUTSIDE or bool(names) and not OUTSIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+        own = tag in OUTSIDE
+        doubtful = tag == "form" or bool(names) and tag not in WHOLE and not OUTSIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
         # A header within an article holds its title, not the site's.
         if tag == "header" and parent and "/article." in parent.label:
-            own = False
+            own = doubtful = False
         self.outside = own or bool(parent and parent.outside)
+        #: The nearest element, from this one up, that is outside unless it surrounds the main text.
+        self.doubtful: Element | None = self if doubtful else parent and parent.doubtful
         self.depth = parent.depth + 1 if parent else 0
 
 
@@ -96,6 +105,39 @@ def text_nodes(page: str) -> tuple[list[str], list[Element], list[int]]:
     return texts, elements, blocks
 
 
+def _inside(texts: list[str], elements: list[Element]) -> list[int]:
+    """Nodes that are not outside the main text by their elements.
+
+    A form or an element with a telling name that holds most of the page's text surrounds the main text, unless
+    other text comes before it, as an article does before its comments, or an article element stands beside it.
+    Links do not count as text here, nor do headings before it.
+    """
+    sizes = [0 if e.outside or "/a." in e.label else len(t.strip()) for t, e in zip(texts, elements, strict=True)]
+    total = sum(sizes)
+    held: dict[Element, list[int]] = {}  # size and first node
+    for k, (size, element) in enumerate(zip(sizes, elements, strict=True)):
+        node = element.doubtful if size else None
+        while node:
+            held.setdefault(node, [0, k])[0] += size
+            node = node.parent and node.parent.doubtful
+    around: set[Element | None] = {None}
+
+    def is_inside(element: Element) -> bool:
+        node = element.doubtful
+        while node in around and node:
+            node = node.parent and node.parent.doubtful
+        return not element.outside and node is None
+
+    for node, (size, first) in sorted(held.items(), key=lambda x: x[0].depth):
+        if 2 * size > total:  # such elements lie within each other
+            before = sum(n for n, e in zip(sizes[:first], elements, strict=False) if n and not _HEADING.search(e.label) and is_inside(e))
+            beside = not _ARTICLE.search(node.label) and any(n and _ARTICLE.search(e.label) and is_inside(e) for n, e in zip(sizes, elements, strict=True))
+            if beside or before >= BEFORE * total:
+                break
+            around.add(node)
+    return [k for k, e in enumerate(elements) if is_inside(e)]
+
+
 def _content_nodes(texts: list[str], elements: list[Element]) -> np.ndarray:
     """Select nodes by the smoothed and fused weights of their tag paths."""
     paths = {}
@@ -117,7 +159,7 @@ def _content_nodes(texts: list[str], elements: list[Element]) -> np.ndarray:
 def main_text(page: str | None) -> str:
     """The article of a page: blocks in page order, with one space between them and for any white space in them."""
     texts, elements, blocks = text_nodes(page or "")
-    inside = [k for k, e in enumerate(elements) if not e.outside]
+    inside = _inside(texts, elements)
     texts, elements, blocks = ([x[k] for k in inside] for x in (texts, elements, blocks))
     if not any(t.strip() for t in texts):
         return ""

@@ -131,6 +131,25 @@ def test_page_text_is_the_article():
     assert [extraction.main_text(x) for x in (None, "", "<p>a<p>b", "<nav>x</nav>")] == ["", "", "a b", ""]
 
 
+def test_elements_around_the_article_do_not_hide_it():
+    # Made-up pages.
+    text = "<h1>Title</h1><p>First, a line that is long enough.</p><p>Then, another line, as long.</p>"
+    whole = "Title First, a line that is long enough. Then, another line, as long."
+    side = '<div class="sidebar">Our news, daily.</div>'
+    remarks = f'<div id="comments">{"<p>I do not agree, at all, with this.</p>" * 9}</div>'
+    for page in (
+        f'<body class="has-sidebar">{text}{side}</body>',
+        f'<div class="content with-comments">{text}{side}</div>',
+        f"<body><form action=/><nav>Home</nav><div>{text}</div>{side}</form></body>",
+        f'<main role="main" class="no-sidebar"><article class="social">{text}</article></main>',
+        f'<div class="content with-comments"><div>{text}</div>{remarks}</div>',
+        f"<body><div>{text}</div>{remarks}</body>",
+        f'<body><div class="ad">{"Buy, now! " * 30}</div><article>{text}</article></body>',
+    ):
+        assert extraction.main_text(page) == whole
+    assert extraction.main_text('<div class="menu"><a href=/>Home, sweet home.</a></div>') == ""
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     rng = random.Random(9)
     passage = "\n".join(" ".join(prose(rng, 9)) for _ in range(20))
