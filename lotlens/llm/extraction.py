@@ -3,14 +3,16 @@
 Every text node of a page has a path of tags from the root to it.  Boilerplate and content seldom
 share a path, so text length and punctuation are summed by path, and each path's text per node times its
 punctuation is its weight.  Weights are smoothed over neighbouring nodes and fused with the share of text that is
-no link.  The paths above a threshold select the content nodes; the smallest element around most of their text
-is the article, and all its text but that of elements which never hold content is the result.
+no link.  The paths above a threshold select the content nodes, and the smallest element around most of their text
+is the core.  The article is the article or main element that the core is in, or else the smallest element around the core,
+all content nodes and the title.  All its text but that of elements which never hold content is the result.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,12 +36,14 @@ OUTSIDE_WORDS = frozenset(
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that an opening tag of the same kind closes.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
+#: Elements that are a part of an article, never all of it.
+PARTS = INLINE | SIBLINGS | frozenset("ul ol dl table thead tbody tfoot pre blockquote section figure figcaption details h1 h2 h3 h4 h5 h6".split())
 BLOCKS_IN_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 #: Share of the page's text before an element that makes it a part after the article, not one around it.
 BEFORE = 0.1
 #: Share of the mean path weight that a content path reaches.
 THRESHOLD = 0.5
-#: Share of the selected text that the article element holds.
+#: Share of the selected text that the core element holds.
 COVER = 0.8
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|([^<]+|<)", re.S)
@@ -156,6 +160,23 @@ def _content_nodes(texts: list[str], elements: list[Element]) -> np.ndarray:
     return (mean >= THRESHOLD * np.average(fused, weights=length))[path] & (length > 0)
 
 
+def _is_in(node: Element, element: Element) -> bool:
+    while node.depth > element.depth:
+        node = node.parent
+    return node is element
+
+
+def _article(core: Element, content: list[Element]) -> Element:
+    """The outermost article element around the core, else the main element, else the smallest element around all content."""
+    around = [core]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    for tag in ("article", "main"):
+        if named := [e for e in around if e.tag == tag]:
+            return named[-1]
+    return next(e for e in around if all(_is_in(node, e) for node in content))
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: blocks in page order, with one space between them and for any white space in them."""
     texts, elements, blocks = text_nodes(page or "")
@@ -165,21 +186,34 @@ def main_text(page: str | None) -> str:
         return ""
     held: dict[int, list] = {}
     total = 0
-    for k in np.flatnonzero(_content_nodes(texts, elements)):
+    content = np.flatnonzero(_content_nodes(texts, elements))
+    for k in content:
         size, node = len(texts[k].strip()), elements[k]
         total += size
         while node:
             held.setdefault(id(node), [node, 0])[1] += size
             node = node.parent
-    article = max((x for x in held.values() if x[1] >= COVER * total), key=lambda x: (x[0].depth, x[1]))[0]
-    while article.tag in INLINE or article.tag in SIBLINGS:  # a lone paragraph's neighbours belong to it
-        article = article.parent
+    core = max((x for x in held.values() if x[1] >= COVER * total), key=lambda x: (x[0].depth, x[1]))[0]
+    while core.tag in INLINE or core.tag in SIBLINGS:  # a lone paragraph's neighbours belong to it
+        core = core.parent
+    part = core
+    while core.tag in PARTS:
+        core = core.parent
+    article = _article(core, [elements[k] for k in content] + [e for t, e in zip(texts, elements, strict=True) if "/h1." in e.label and t.strip()])
+    # Without an article element, menus without a telling name are blocks around the core that are mostly links.
+    sizes, links = Counter(), Counter()
+    if core.tag in ("body", "html", ""):
+        core = part
+    if article is not core and article.tag not in ("article", "main"):
+        for text, node, block in zip(texts, elements, blocks, strict=True):
+            sizes[block] += len(text.strip())
+            links[block] += len(text.strip()) if "/a." in node.label else 0
     parts: list[str] = []
     last = None
     for text, node, block in zip(texts, elements, blocks, strict=True):
-        while node.depth > article.depth:
-            node = node.parent
-        if node is article:
+        if 2 * links[block] > sizes[block] and not _is_in(node, core):
+            continue
+        if _is_in(node, article):
             parts += [text] if block == last else [" ", text]
             last = block
     return " ".join("".join(parts).split())

@@ -150,6 +150,25 @@ def test_elements_around_the_article_do_not_hide_it():
     assert extraction.main_text('<div class="menu"><a href=/>Home, sweet home.</a></div>') == ""
 
 
+def test_one_long_part_is_not_the_whole_article():
+    # Made-up pages.
+    line = "A long line of this part, with its marks, and more of it. "
+    parts = {
+        "ul": f"<ul>{f'<li>{line}' * 20}</ul>",
+        "table": f"<table>{f'<tr><td>{line}</td></tr>' * 20}</table>",
+        "section": f"<section>{f'<p>{line}</p>' * 20}</section>",
+        "div": f"<div>{f'<p>{line}</p>' * 20}</div>",
+        "pre": f"<pre>{line * 20}</pre>",
+        "blockquote": f"<blockquote>{f'<p>{line}</p>' * 20}</blockquote>",
+    }
+    menu = "<ul><li><a href=/>Home</a><li><a href=/all>All</a></ul>"
+    for part in parts.values():
+        inner = f"<h1>Title</h1><p>Short intro.</p>{part}<section><h2>Next</h2><p>The end.</p></section>"
+        whole = f"Title Short intro. {line * 20}Next The end."
+        for page in (f"<body>{menu}<article>{inner}</article></body>", f"<body>{menu}<div>{inner}</div></body>", f"<body>{menu}{inner}</body>"):
+            assert extraction.main_text(page) == whole
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     rng = random.Random(9)
     passage = "\n".join(" ".join(prose(rng, 9)) for _ in range(20))
