@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Runs of a few words that are rare by their words' frequencies are seeds.  A seed found in a
+Runs of a few words, also with one word left out, that are rare by their words' frequencies are seeds.  A seed found in a
 document proposes a place for its item there, and a Smith-Waterman alignment of the item with the words
 around that place gives the score.  Whether a seed is rare depends on its words alone, not on how
 often it is found, so an item copied into a large part of the corpus is found everywhere.
@@ -20,9 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.llm.words import windows, word_blocks
+from lotlens.llm.words import Words, mix, windows, word_blocks
 
-SEED_WORDS = 3
+#: Places of a seed's words.  Any three of four words in a row are a seed, so a copy of seven or more words
+#: of which two thirds are unchanged in their places has one.
+SEEDS = ((0, 1, 2), (0, 1, 3), (0, 2, 3))
 #: Highest chance of a seed at any given place of a text whose words are as frequent as in the items.
 SEED_CHANCE = 1e-6
 #: Lowest alignment score of a leak, as a share of the score of a full copy.
@@ -33,6 +35,17 @@ ITEM_BLOCK_BYTES = 16 << 20
 ALIGN_CELLS = 1 << 21
 
 
+def _seed_runs(words: Words, hashes: np.ndarray) -> Iterator[tuple[tuple[int, ...], np.ndarray, np.ndarray, np.ndarray]]:
+    """For each kind of seed: its places, and the hash, first word and text of all such runs."""
+    for places in SEEDS:
+        runs, start, first = windows(words, hashes, places[-1] + 1, short=places == SEEDS[0])
+        if places != SEEDS[0]:
+            runs = np.full(len(start), places[1], np.uint64)
+            for k in places:
+                runs = mix(runs + hashes[start + k])
+        yield places, runs, start, np.repeat(np.arange(len(first) - 1), np.diff(first))
+
+
 class ItemIndex:
     """Words and seeds of a block of items."""
 
@@ -45,17 +58,16 @@ class ItemIndex:
         grams, places, items = [], [], []
         before = 0
         for at, w, h in found:
-            runs, start, first = windows(w, h, SEED_WORDS, short=True)
-            row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            total = np.concatenate(([0.0], np.cumsum(rarity[before : before + len(h)])))
-            info = total[np.minimum(start + SEED_WORDS, w.first[row + 1])] - total[start]
-            # An item without rare runs keeps the rarest that it has.
-            best = np.zeros(len(first) - 1)
-            np.maximum.at(best, row, info)
-            keep = info >= np.minimum(-math.log(SEED_CHANCE), best[row])
-            grams.append(runs[keep])
-            places.append((start - w.first[row])[keep])
-            items.append(row[keep] + at)
+            own = np.append(rarity[before : before + len(h)], 0.0)
+            for kind, runs, start, row in _seed_runs(w, h):
+                info = sum(np.where(start + k < w.first[row + 1], own[np.minimum(start + k, len(h))], 0.0) for k in kind)
+                # An item without rare runs keeps the rarest that it has.
+                best = np.zeros(len(w.first) - 1)
+                np.maximum.at(best, row, info)
+                keep = info >= np.minimum(-math.log(SEED_CHANCE), best[row])
+                grams.append(runs[keep])
+                places.append((start - w.first[row])[keep])
+                items.append(row[keep] + at)
             before += len(h)
         grams, places, items = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (grams, places, items))
         order = np.argsort(grams, kind="stable")
@@ -109,11 +121,12 @@ def _leaks(index: ItemIndex, column: pa.Array, leak_from: float) -> Iterator[np.
     lengths = np.diff(index.first)
     for at, _, words in word_blocks(column):
         hashes = words.hashes(plain=True)
-        runs, start, first = windows(words, hashes, SEED_WORDS, short=True)
+        _, *found = zip(*_seed_runs(words, hashes), strict=True)
+        runs, start, text = map(np.concatenate, found)
         run, seed = index.proposals(runs)
         if not len(run):
             continue
-        row, item = np.searchsorted(first, run, "right") - 1, index.items[seed]
+        row, item = text[run], index.items[seed]
         # Places of one item that lie within its length of each other share an alignment.
         part = (start[run] - words.first[row] - index.places[seed]) // lengths[item]
         row, item, part = np.unique(np.stack([row, item, part]), axis=1)

@@ -94,6 +94,15 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert decontamination.benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leak_with_every_third_word_changed(spark):
+    rng = random.Random(8)
+    items = [prose(rng, n) for n in (15, 30)]
+    rows = [(k, " ".join([*prose(rng, 40), *(f"new{i}" if i % 3 == 2 else w for i, w in enumerate(item)), *prose(rng, 40)])) for k, item in enumerate(items)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()} == {(0, 0), (1, 1)}
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     assert sorted(map(repr, rows)) == sorted(map(repr, mixing.mix_sources(docs.repartition(5)).collect()))
