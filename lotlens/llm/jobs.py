@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm import decontamination, extraction, linededup, mixing, neardup, quality, sharding, tokencount, tokenfile, toxicity
+from lotlens.llm import decontamination, extraction, language, linededup, mixing, neardup, quality, search, sharding, spelling, tokencount, tokenfile, toxicity
 
 SHARDS = 40
 TOKEN_LIMIT = 1024
@@ -95,3 +95,24 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     return neardup.near_duplicates(_documents(spark, source_dir), words=3, similarity=0.85)
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The usual form of every word of the documents with at least five letters and three occurrences."""
+    return spelling.group_variants(spelling.words_of_documents(_documents(spark, source_dir), min_length=5))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, by a network trained on two thirds of the documents whose language is known.
+
+    ``held_out`` marks documents that it never learns from, by a checksum of their id.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = _documents(spark, source_dir)
+    predicted = language.predict_languages(docs, language.train_on_sample(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.best_documents(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"), k=20)

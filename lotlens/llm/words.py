@@ -108,14 +108,13 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         at = to
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Find the words of a block of texts."""
-    space = _SPACE[data]
-    inner = ~space
+def split_words(data: np.ndarray, offsets: np.ndarray, inner: np.ndarray | None = None) -> Words:
+    """Find the words of a block of texts.  ``inner`` says which bytes are in words, if not all but white space."""
+    inner = ~_SPACE[data] if inner is None else inner
     begins = inner.copy()
-    begins[1:] &= space[:-1]
+    begins[1:] &= ~inner[:-1]
     ends = inner.copy()
-    ends[:-1] &= space[1:]
+    ends[:-1] &= ~inner[1:]
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     begins[edges] = inner[edges]
