@@ -194,8 +194,8 @@ def test_language_without_or_with_one_label(spark):
 def test_gradients_equal_differences():
     rng = np.random.default_rng(3)
     model = language.new_model(["a", "b", "c"])
-    for w in (*model.tables, model.out):
-        w *= 5
+    model.tables = [5 * w.astype(float) for w in model.tables]
+    model.shift, model.out, model.bias = model.shift.astype(float), 5 * model.out.astype(float), model.bias.astype(float)
     found, labels = rng.integers(97, 104, (6, language.WINDOW + language._REACH)).astype(np.uint8), np.array([0, 1, 2, 0, 1, 2])
 
     def loss() -> float:
@@ -205,10 +205,10 @@ def test_gradients_equal_differences():
     for w, g in zip([*model.tables, model.shift, model.out, model.bias], slopes, strict=True):
         at = np.unravel_index(np.abs(g).argmax(), w.shape)
         before = w[at]
-        w[at] = before + 1e-2
+        w[at] = before + 1e-5
         up = loss()
-        w[at] = before - 1e-2
+        w[at] = before - 1e-5
         down = loss()
         w[at] = before
-        assert (up - down) / 2e-2 == pytest.approx(g[at], rel=0.05, abs=1e-3)
+        assert (up - down) / 2e-5 == pytest.approx(g[at], rel=1e-3)
     assert np.allclose(model.highest(found, model.by_pairs()), model.responses(found)[0], atol=1e-4)
