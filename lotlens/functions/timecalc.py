@@ -55,6 +55,26 @@ def epoch_micros(col: str | Column) -> Column:
     )
 
 
+def from_micros(micros: str | Column) -> Column:
+    """The wall-clock timestamp of microseconds since 1970-01-01: the inverse of ``epoch_micros``."""
+    c = F.col(micros) if isinstance(micros, str) else micros
+    seconds = (c.cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
+
+
+def days_to_micros(days: str | Column) -> Column:
+    """Fractional days as whole microseconds; NULL and negative values give 0."""
+    c = F.col(days) if isinstance(days, str) else days
+    micros = (c * F.lit(86_400_000_000).cast("decimal(11,0)")).cast("long")
+    return F.greatest(F.coalesce(micros, F.lit(0)), F.lit(0)).cast("long")
+
+
+def micros_to_hours(micros: str | Column) -> Column:
+    """Unrounded hours as a double."""
+    c = F.col(micros) if isinstance(micros, str) else micros
+    return c.cast("double") / F.lit(float(_MICROS_PER_HOUR))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact ``floor(value / divisor)`` of a long, as a long, for a positive ``divisor``.
 

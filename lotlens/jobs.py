@@ -24,16 +24,19 @@ from lotlens.plans import (
     materials,
     models,
     quality,
+    reliability,
     requests,
+    review,
+    routes,
     run_quality,
     scorecard,
     workforce,
 )
 from lotlens.operators import reshape
 from lotlens.sources.sinks import write_and_reload, write_table
-from lotlens.streaming import maintained
+from lotlens.streaming import alerts, maintained
 from lotlens.sources.storage import job_dir
-from lotlens.sources.tables import ParquetSource, plant_sources
+from lotlens.sources.tables import ParquetSource, TableSource, plant_sources
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 10, 12, 0, 0)
 
@@ -141,12 +144,22 @@ def operator_process_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return workforce.operator_process_matrix(h)
 
 
+def operator_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    return workforce.operator_shifts(h)
+
+
+def route_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    (h,) = _read(spark, source_dir, "lot_history")
+    return routes.route_patterns(h)
+
+
 # ---------------------------------------------------------------- machines and maintenance
 
 
-def _maintenance(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
+def _maintenance(spark: SparkSession, source_dir: str, *tables: str, maintenance_dir: str | None = None) -> list[DataFrame]:
     """Tables of the maintenance system, read through their own source."""
-    _, maintenance_store = plant_sources(source_dir)
+    _, maintenance_store = plant_sources(source_dir, maintenance_dir)
     return [maintenance_store.read(spark, t) for t in tables]
 
 
@@ -160,9 +173,12 @@ def line_downtime(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEF
     return machines.line_downtime(m, as_of)
 
 
-def machine_downtime(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def machine_downtime(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, maintenance_dir: str | None = None
+) -> DataFrame:
+    """``maintenance_dir`` is the maintenance system's own store, if its tables do not lie beside the others."""
     (h,) = _read(spark, source_dir, "lot_history")
-    mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log")
+    mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log", maintenance_dir=maintenance_dir)
     return machines.machine_downtime(h, mm, m, as_of)
 
 
@@ -192,6 +208,21 @@ def visits_during_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
     return machines.visits_during_breakdowns(h, mm, m)
 
 
+def downtime_change_points(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (m,) = _maintenance(spark, source_dir, "maintenance_log")
+    return reliability.downtime_change_points(m, as_of)
+
+
+def breakdown_survival(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (m,) = _maintenance(spark, source_dir, "maintenance_log")
+    return reliability.breakdown_survival(m, as_of)
+
+
+def maintenance_schedule(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    (m,) = _maintenance(spark, source_dir, "maintenance_log")
+    return reliability.maintenance_schedule(m, as_of)
+
+
 # ---------------------------------------------------------------- materials
 
 
@@ -311,6 +342,16 @@ def defect_root_causes(spark: SparkSession, source_dir: str, as_of: dt.datetime
     return run_quality.defect_root_causes(h, mu, d, as_of)
 
 
+def defect_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    (d,) = _read(spark, source_dir, "defect_log")
+    return run_quality.defect_streaks(d)
+
+
+def defect_factor_patterns(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    h, mu, d = _read(spark, source_dir, "lot_history", "material_usage", "defect_log")
+    return run_quality.defect_factor_patterns(h, mu, d, as_of)
+
+
 def line_downtime_before_run(spark: SparkSession, source_dir: str) -> DataFrame:
     (d,) = _read(spark, source_dir, "defect_log")
     mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log")
@@ -390,6 +431,14 @@ def lot_scorecard(
     return write_and_reload(card, path)
 
 
+def lot_stability_rating(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Writes the scorecard table and rates each of its lots against its like."""
+    (h,) = _read(spark, source_dir, "lot_history")
+    return scorecard.lot_stability_rating(lot_scorecard(spark, source_dir, as_of, output), history.wait_bottleneck(h))
+
+
 # ---------------------------------------------------------------- estimates
 
 
@@ -455,6 +504,21 @@ def report_export(
     return export.report_export(spark, tables, as_of, root)
 
 
+def monthly_plant_review(spark: SparkSession, production: TableSource, maintenance: TableSource) -> DataFrame:
+    """The review over any two stores; departments may keep tables of their own (``department_tables``)."""
+    h, d = (production.read(spark, t) for t in ("lot_history", "defect_log"))
+    mm, m = (maintenance.read(spark, t) for t in ("machine_master", "maintenance_log"))
+    return review.monthly_plant_review(h, d, mm, m)
+
+
+def second_store_downtime(
+    spark: SparkSession, production: TableSource, maintenance: TableSource, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Machine downtime with machines and maintenance from any store of their own."""
+    mm, m = (maintenance.read(spark, t) for t in ("machine_master", "maintenance_log"))
+    return machines.machine_downtime(production.read(spark, "lot_history"), mm, m, as_of)
+
+
 # ---------------------------------------------------------------- streams
 # ``source_dir`` is the landing folder; files named after the table arrive there.
 
@@ -485,6 +549,19 @@ def breakdown_stream_watermarked(spark: SparkSession, source_dir: str, state_dir
     return maintained.breakdown_stream_watermarked(spark, source_dir, state)
 
 
+def live_breakdown_hits(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    (mm,) = _maintenance(spark, source_dir, "machine_master")
+    state = state_dir or job_dir(spark, "live_breakdown_hits", source_dir)
+    return alerts.live_breakdown_hits(spark, source_dir, state, mm)
+
+
+def stalled_step_alerts(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, state_dir: str | None = None
+) -> DataFrame:
+    state = state_dir or f"{job_dir(spark, 'stalled_step_alerts', source_dir)}/{as_of:%Y%m%dT%H%M%S}"
+    return alerts.stalled_step_alerts(spark, source_dir, state, as_of)
+
+
 # ---------------------------------------------------------------- learned reports
 
 

@@ -183,6 +183,31 @@ def running_count_before(
     )
 
 
+def running_before(
+    df: DataFrame, partition_cols: Sequence[str], order: Sequence[Key], sums: Sequence[str] = (), xors: Sequence[str] = (), bucket_micros: int = 24 * HOUR_MICROS
+) -> DataFrame:
+    """Replace each of the long columns ``sums`` and ``xors`` by its sum, or its exclusive or, over all earlier rows of the sequence.
+
+    ``order`` is total, and ``order[0]`` is a non-NULL timestamp.  Totals are taken within time buckets and stitched with those of earlier
+    buckets.
+    """
+    parts, b = list(partition_cols), "_bucket"
+    totals = {**{c: F.sum for c in sums}, **{c: F.bit_xor for c in xors}}
+    data = df.withColumn(b, time_bucket(order[0].name, bucket_micros))
+    earlier = Window.partitionBy(*parts, b).orderBy(*window_order(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = data.select(*[c for c in data.columns if c not in totals], *[f(c).over(earlier).alias(c) for c, f in totals.items()])
+    per_bucket = data.groupBy(*parts, b).agg(*[f(c).alias(c) for c, f in totals.items()])
+    buckets = Window.partitionBy(*parts).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*parts, b, *[f(c).over(buckets).alias(f"_before_{c}") for c, f in totals.items()])
+    joined = local.join(carried, [*parts, b], "left")
+
+    def both(c: str) -> Column:
+        here, before = F.coalesce(c, F.lit(0)), F.coalesce(f"_before_{c}", F.lit(0))
+        return (here + before if c in sums else here.bitwiseXOR(before)).cast("long").alias(c)
+
+    return joined.select(*[both(c) if c in totals else c for c in df.columns])
+
+
 def trailing_sum(
     df: DataFrame,
     partition_cols: Sequence[str],

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import NO_MAINTENANCE_TEXT, as_text
 from lotlens.functions.timecalc import hours_between_literal, instant_cutoff, outage_minutes, since, ts_literal
+from lotlens.operators.intervals import points_in_intervals
 from lotlens.operators.joins import broadcast_if_small, has_at_most
-from lotlens.operators.sequence import HOUR_MICROS, time_bucket
+from lotlens.operators.sequence import HOUR_MICROS
 
 BREAKDOWN_CODE = "WR"
 DOWNTIME_LOOKBACK_DAYS = 30
@@ -162,28 +163,14 @@ def visits_during_breakdowns(
 ) -> DataFrame:
     """Visits that started on a line while it was down: requested_ts <= start_ts <= recovered_ts.
 
-    A range join.  Each outage is spread over the hour buckets it covers and joined to visits on
-    (line, bucket), then the exact condition is applied, so a visit only meets the outages of its
-    own hour instead of every outage its line ever had.
+    A range join over time buckets (see ``points_in_intervals``), so a visit only meets the outages of its own hour.
     """
     lines = broadcast_if_small(machines.select(*MACHINE_KEY, "lineinfo_id").distinct())
     visits = history.select("row_id", "department", "lot_no", "process_code", "machine_name", "start_ts").join(
         lines, MACHINE_KEY
     )
-    outages = breakdowns(maintenance).where(F.col("recovered_ts") >= F.col("requested_ts"))
-    spread = outages.select(
-        F.col("row_id").alias("breakdown_row_id"),
-        "lineinfo_id",
-        "requested_ts",
-        "recovered_ts",
-        F.explode(
-            F.sequence(time_bucket("requested_ts", bucket_micros), time_bucket("recovered_ts", bucket_micros))
-        ).alias("_bucket"),
-    )
-    v = visits.withColumn("_bucket", time_bucket("start_ts", bucket_micros))
-    hits = v.join(spread, ["lineinfo_id", "_bucket"]).where(
-        (F.col("requested_ts") <= F.col("start_ts")) & (F.col("start_ts") <= F.col("recovered_ts"))
-    )
+    outages = breakdowns(maintenance).select(F.col("row_id").alias("breakdown_row_id"), "lineinfo_id", "requested_ts", "recovered_ts")
+    hits = points_in_intervals(visits, outages, ["lineinfo_id"], "start_ts", "requested_ts", "recovered_ts", bucket_micros)
     return hits.select(
         F.col("row_id").alias("visit_row_id"),
         "breakdown_row_id",

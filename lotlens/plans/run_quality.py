@@ -1,4 +1,4 @@
-"""What stands behind defects: daily control limits, shared causes and breakdowns before a run.
+"""What stands behind defects: daily control limits, shared causes, streaks and breakdowns before a run.
 
 All reports start from runs (see ``lotlens.plans.defects``), which are far fewer than defect rows.
 """
@@ -6,15 +6,18 @@ All reports start from runs (see ``lotlens.plans.defects``), which are far fewer
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.expressions import safe_ratio
+from lotlens.functions.expressions import NO_MACHINE, safe_ratio
 from lotlens.functions.timecalc import day_of
 from lotlens.operators.intervals import sums_of_open_intervals
 from lotlens.operators.joins import broadcast_if_small
-from lotlens.plans.defects import RUN_KEYS, normalized_defects, recent_defects, step_operators
+from lotlens.operators.ordering import Key
+from lotlens.operators.sequence import HOUR_MICROS, previous_in_sequence, running_before
+from lotlens.plans.defects import RUN_KEYS, defect_ratio, normalized_defects, recent_defects, step_operators
 from lotlens.plans.machines import breakdowns
 from lotlens.plans.materials import batch_uses
 from lotlens.sources.schemas import STEP
@@ -133,3 +136,102 @@ def line_downtime_before_run(
         F.when(any_breakdown, F.col("bm_time_sum_min")).alias("bm_time_sum_min"),
         F.when(any_breakdown, F.col("bm_count")).alias("bm_count"),
     )
+
+
+#: Fewest successive runs with a defect mode that make a streak.
+STREAK_RUNS = 3
+
+
+def defect_streaks(defects: DataFrame, min_runs: int = STREAK_RUNS) -> DataFrame:
+    """Per machine, process and defect mode: unbroken series of at least ``min_runs`` runs that all have the mode.
+
+    Runs of any time count, in order of their start, but for those without a machine.  A streak is known by the place of its runs among
+    the machine's less their place among those with the mode, which stays the same as long as none is left out.
+    """
+    machine = [*PROCESS, "machine_no"]
+    rows = normalized_defects(defects).dropna(subset=RUN_KEYS).where(F.col("machine_no") != NO_MACHINE)
+    of_mode = F.when(F.col("is_defect"), F.col("def_mode")).alias("def_mode")
+    per_mode = rows.groupBy(*RUN_KEYS, of_mode).agg(
+        F.min("process_start_ts").alias("run_ts"), F.min("row_id").alias("row_id"), F.coalesce(F.sum("def_qty"), F.lit(0)).alias("def_qty")
+    )
+    with_mode = F.when(F.col("def_mode").isNotNull(), F.struct("def_mode", "def_qty"))
+    runs = per_mode.groupBy(*RUN_KEYS).agg(F.min("run_ts").alias("run_ts"), F.min("row_id").alias("row_id"), F.collect_list(with_mode).alias("modes"))
+
+    order, bucket = [Key("run_ts", nullable=False), Key("row_id", nullable=False)], 7 * 24 * HOUR_MICROS
+    ordered = runs.select(*machine, "lot_no", "run_ts", "row_id", "modes", F.lit(1).cast("long").alias("place"))
+    placed = running_before(previous_in_sequence(ordered, machine, order, ["lot_no"], "before", bucket), machine, order, sums=["place"], bucket_micros=bucket)
+    having = placed.select(*machine, "lot_no", "run_ts", "row_id", "before", "place", F.inline("modes"), F.lit(1).cast("long").alias("earlier"))
+    ranked = running_before(having, [*machine, "def_mode"], order, sums=["earlier"], bucket_micros=bucket)
+    streaks = ranked.groupBy(*machine, "def_mode", (F.col("place") - F.col("earlier")).alias("_streak")).agg(
+        F.min(F.struct("place", "row_id", "lot_no", "run_ts", F.col("before.lot_no").alias("lot_before"))).alias("first"),
+        F.max(F.struct("place", "lot_no", "run_ts")).alias("last"),
+        F.count(F.lit(1)).alias("runs"),
+        F.sum("def_qty").alias("def_qty"),
+    )
+    all_runs = runs.groupBy(*machine).agg(F.count(F.lit(1)).alias("_all"))
+    first, last = (lambda k: F.col("first").getField(k)), (lambda k: F.col("last").getField(k))
+    return streaks.where(F.col("runs") >= min_runs).join(all_runs, machine).select(
+        first("row_id").alias("first_row_id"),
+        *machine,
+        "def_mode",
+        first("lot_no").alias("first_lot_no"),
+        first("run_ts").alias("first_ts"),
+        last("lot_no").alias("last_lot_no"),
+        last("run_ts").alias("last_ts"),
+        "runs",
+        "def_qty",
+        first("lot_before").alias("lot_before"),
+        (last("place") == F.col("_all") - 1).alias("ongoing"),
+    )
+
+
+#: Fewest runs that show a combination of factors.
+PATTERN_RUNS = 5
+
+
+def defect_factor_patterns(
+    history: DataFrame, materials: DataFrame, defects: DataFrame, as_of: dt.datetime, min_runs: int = PATTERN_RUNS
+) -> DataFrame:
+    """Per process: combinations of operator, machine and supplier batch whose runs have a higher defect ratio than any part of
+    the combination.
+
+    A run adds itself to the combinations that it shows, which are a few for each batch that it used, so
+    totals are combined before the shuffle.  Each combination is then compared with its parts.
+    """
+    factors = ["operator", "machine", "batch"]
+    runs = defect_ratio(defects, as_of).join(step_operators(history), STEP, "left")
+    batches = batch_uses(materials).select(*STEP, "batch").distinct()
+    plain = runs.select(*STEP, F.col("emp_code").alias("operator"), F.col("machine_no").alias("machine"), "input_qty", "total_def_qty")
+    none = F.lit(None).cast("string")
+
+    def shown(of_runs: DataFrame, batch: Column) -> DataFrame:
+        sets = [
+            F.when((F.lit(not operator) | F.col("operator").isNotNull()), F.struct(
+                (F.col("operator") if operator else none).alias("operator"), (F.col("machine") if machine else none).alias("machine"), batch.alias("batch")
+            ))
+            for operator in (False, True) for machine in (False, True)
+        ]
+        return of_runs.select(*PROCESS, "input_qty", "total_def_qty", F.inline(F.array_compact(F.array(*sets))))
+
+    every = shown(plain, none).unionByName(shown(plain.join(batches, STEP), F.col("batch")))
+    totals = every.groupBy(*PROCESS, *factors).agg(
+        F.count(F.lit(1)).alias("runs"), F.sum("input_qty").alias("input_qty"), F.sum("total_def_qty").alias("def_qty")
+    ).withColumn("def_ratio", safe_ratio("def_qty", "input_qty"))
+    size = sum((F.col(c).isNotNull().cast("int") for c in factors), F.lit(0))
+    patterns = totals.where((size >= 2) & (F.col("runs") >= min_runs) & F.col("def_ratio").isNotNull())
+
+    keeps = [k for k in itertools.product((True, False), repeat=3) if 0 < sum(k) < 3]
+    part = F.explode(F.array(*[F.struct(*[(F.col(c) if keep else none).alias(c) for c, keep in zip(factors, k, strict=True)]) for k in keeps]))
+    parts = patterns.select(*PROCESS, F.struct(*factors).alias("pattern"), size.alias("_size"), part.alias("part")).select("*", "part.*").withColumn("_of", size)
+    parts = parts.where((F.col("_of") > 0) & (F.col("_of") < F.col("_size"))).select(*PROCESS, "pattern", "part").distinct()
+    # Parts and totals meet on one text key, in which a missing value differs from every value.
+    key = F.to_json(F.struct(*factors)).alias("_key")
+    ratios = totals.select(*PROCESS, key, F.col("def_ratio").alias("part_ratio"))
+    highest = parts.select(*PROCESS, "pattern", F.to_json("part").alias("_key")).join(ratios, [*PROCESS, "_key"]).groupBy(*PROCESS, "pattern").agg(
+        F.max("part_ratio").alias("part_ratio")
+    )
+    of_process = totals.where(size == 0).select(*PROCESS, F.col("def_ratio").alias("process_ratio"))
+    compared = patterns.select("*", key).join(highest.select(*PROCESS, F.to_json("pattern").alias("_key"), "part_ratio"), [*PROCESS, "_key"])
+    return compared.where(F.col("def_ratio") > F.col("part_ratio")).join(of_process, PROCESS).select(
+        *PROCESS, *factors, "runs", "input_qty", "def_qty", "def_ratio", "part_ratio", "process_ratio"
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import days_to_hours
@@ -105,3 +105,38 @@ def lot_scorecard(
         "defect_total",
         "top_mode",
     )
+
+
+#: Factors of a lot's stability, in the order that decides ties, with the value that stands for each; a high one is bad.
+STABILITY_FACTORS = {
+    "common": "time_waiting_hr",
+    "man": "flagged_operator_visits",
+    "machine": "downtime_min",
+    "material": "mixed_batch_parts",
+    "defective": "defect_total",
+}
+
+
+def lot_stability_rating(scorecard: DataFrame, bottlenecks: DataFrame) -> DataFrame:
+    """Per lot: its standing on five factors among the lots of its department with as many steps, and its weakest factor.
+
+    A standing is the share of the other lots with a value that have a smaller one, NULL without a value on either side.  Lots are
+    counted by value first, so a large group of like lots is never ranked as a whole.
+    """
+    waits = bottlenecks.select(*LOT, "time_waiting_hr")
+    lots = scorecard.join(waits, LOT, "left").withColumn("time_waiting_hr", F.coalesce("time_waiting_hr", F.lit(0)))
+    group = ["department", "steps"]
+    named = [F.struct(F.lit(factor).alias("factor"), F.col(value).cast("double").alias("value")) for factor, value in STABILITY_FACTORS.items()]
+    values = lots.select(*LOT, "steps", F.inline(F.array(*named)))
+
+    counts = values.where("value is not null").groupBy(*group, "factor", "value").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*group, "factor")
+    smaller = F.coalesce(F.sum("_n").over(whole.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    standings = counts.select(*group, "factor", "value", F.try_divide(smaller, F.sum("_n").over(whole) - 1).alias("standing"))
+    rated = values.join(standings, [*group, "factor", "value"], "left").groupBy(*LOT, "steps").agg(
+        *[F.max(F.when(F.col("factor") == factor, F.col("standing"))).alias(factor) for factor in STABILITY_FACTORS]
+    )
+    peers = lots.groupBy(*group).agg((F.count(F.lit(1)) - 1).alias("peers"))
+    highest = F.greatest(*STABILITY_FACTORS)
+    weakest = F.coalesce(*[F.when((F.col(factor) == highest) & (highest > 0), F.lit(factor)) for factor in STABILITY_FACTORS])
+    return rated.join(peers, group).select(*LOT, "steps", "peers", *STABILITY_FACTORS, weakest.alias("weakest_factor"))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.expressions import days_to_hours_exact
-from lotlens.functions.timecalc import calendar_cutoff, day_of, hours_between, since
+from lotlens.functions.timecalc import calendar_cutoff, day_of, days_to_micros, epoch_micros, from_micros, hours_between, micros_to_hours, since
+from lotlens.operators.intervals import merge_spans
 from lotlens.operators.ordering import Key
 from lotlens.operators.sequence import HOUR_MICROS, asof_with_predecessor, running_count_before, trailing_sum
 from lotlens.plans.history import HISTORY_LOOKBACK_DAYS, recent_visits
@@ -142,3 +143,31 @@ def operator_process_matrix(history: DataFrame) -> DataFrame:
     return ran.select(
         "department", "emp_code", "month", F.size("process_codes").cast("long").alias("processes"), "process_codes"
     )
+
+
+#: A break of so many microseconds ends a shift, and so many hours of work are too many in one.
+SHIFT_BREAK = 8 * HOUR_MICROS
+SHIFT_HOURS = 8
+
+
+def operator_shifts(history: DataFrame) -> DataFrame:
+    """Per operator and real shift: begin, end, visits, hours at work and the rest before it.
+
+    A visit lasts for its processing time, and visits may overlap.  A shift ends with a break of at least 8 hours in which no visit starts or
+    runs.  ``busy_hr`` counts overlapping visits once.
+    """
+    operator = ["department", "emp_code"]
+    visits = history.where(F.col("emp_code").isNotNull()).select(*operator, epoch_micros("start_ts").alias("begin"), days_to_micros("actual_days").alias("busy"))
+    spans = visits.select(*operator, "begin", (F.col("begin") + F.col("busy")).alias("end"), F.lit(1).alias("visits"))
+    at_work = merge_spans(spans, operator, "begin", "end", sums=["visits"]).withColumn("busy", F.col("end") - F.col("begin"))
+    shifts = merge_spans(at_work, operator, "begin", "end", gap=SHIFT_BREAK - 1, sums=["visits", "busy"])
+    before = F.lag("end").over(Window.partitionBy(*operator).orderBy("begin"))
+    return shifts.select(
+        *operator,
+        from_micros("begin").alias("shift_start"),
+        from_micros("end").alias("shift_end"),
+        "visits",
+        micros_to_hours("busy").alias("busy_hr"),
+        micros_to_hours(F.col("begin") - before).alias("rest_before_hr"),
+        (F.col("busy") > F.lit(SHIFT_HOURS * HOUR_MICROS)).alias("overloaded"),
+    )

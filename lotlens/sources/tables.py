@@ -15,7 +15,7 @@ how department-specific tables are conformed before they are unioned (``Departme
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,13 +128,13 @@ class JdbcSource(TableSource):
         return spark.read.jdbc(self.url, name, properties=props)
 
 
-def plant_sources(source_dir: str) -> tuple[ParquetSource, ParquetSource]:
-    """The production store and the maintenance store, both as parquet under ``source_dir``.
+def plant_sources(source_dir: str, maintenance_dir: str | None = None) -> tuple[ParquetSource, ParquetSource]:
+    """The production store and the maintenance store.
 
-    They are kept as two sources because in a plant they are two systems; pointing the second at
-    another store (for example a ``JdbcSource``) changes nothing else in the reports.
+    In a plant they are two systems: ``maintenance_dir`` is where the second keeps its tables, by default beside the
+    production tables.
     """
-    return ParquetSource(base_path=source_dir), ParquetSource(base_path=source_dir)
+    return ParquetSource(base_path=source_dir), ParquetSource(base_path=maintenance_dir or source_dir)
 
 
 # Departments whose history tables carry an ``A`` suffix in a per-department layout.
@@ -178,3 +178,15 @@ class DepartmentTables(TableSource):
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+def department_tables(store: TableSource, departments: Iterable[str], defect_tables: Mapping[str, str]) -> DepartmentTables:
+    """History and defects of departments that each keep tables of their own in ``store``.
+
+    The history of ``MT300`` is stored as ``MT300_history`` and that of ``MT600`` as ``MT600A_history`` (see ``history_prefix``); defects as
+    ``MT300_defects``, unless ``defect_tables`` names the department's defect table.
+    """
+    departments = tuple(departments)
+    names = {("lot_history", d): f"{history_prefix(d)}_history" for d in departments}
+    names |= {("defect_log", d): defect_tables.get(d, f"{d}_defects") for d in departments}
+    return DepartmentTables(inner=store, names=names, departments=departments)
