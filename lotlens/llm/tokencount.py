@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.llm.words import Words, split_words, text_blocks
+from lotlens.llm.words import Words, sorted_distinct, split_words, text_blocks
 
 #: Distinct words with their white space, and pairs of tokens, that a task remembers.
 KNOWN_UNITS = 1_500_000
@@ -158,8 +158,8 @@ class TextCounter:
     def changes(self, words: Words) -> np.ndarray:
         """For every byte of a block, what it adds to its text's token count."""
         # A unit is a word with all white space before it; white space at a text's end is a unit too.
-        ends = np.union1d(words.end, words.text_start[1:][np.diff(words.text_start) > 0])
-        starts = np.unique(np.concatenate((ends[:-1], words.text_start[:-1][np.diff(words.text_start) > 0])))
+        ends = sorted_distinct(words.end, words.text_start[1:][np.diff(words.text_start) > 0])
+        starts = sorted_distinct(ends[:-1], words.text_start[:-1][np.diff(words.text_start) > 0])
         units = Words(words.data, starts, ends, np.searchsorted(starts, words.text_start), words.text_start)
         distinct, first, which = np.unique(units.hashes(), return_index=True, return_inverse=True)
         keys, data = distinct.tolist(), words.data.tobytes()

@@ -11,6 +11,8 @@ every store that Spark writes to can hold and which a task commits whole or not
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 import uuid
 import zlib
@@ -24,14 +26,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lotlens.llm.words import word_blocks
+from lotlens.llm.words import Words, sorted_distinct, split_words, text_blocks
 from lotlens.sources.storage import storage_dir
 
 #: Ids between two entries of a rank directory.
 RANK_STEP = 512
-#: Distinct words whose ids a task remembers.
+#: Distinct units whose ids a task remembers, before it takes in those of one more block.
 KNOWN_WORDS = 1_000_000
+#: Units of letters that one call of the tokenizer encodes as a text.
+JOINED = 500
 _MAGIC = b"DAC1"
+_LETTERS = re.compile("[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+")
+_ALNUM, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_ALNUM[list((string.ascii_letters + string.digits).encode())] = True
+_MARK[list(string.punctuation.encode())] = True
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -83,7 +91,8 @@ def token_at(codes: bytes, place: int) -> int:
 class WordIds:
     """Ids of words under a tokenizer that never joins words across white space.
 
-    The tokenizer runs once for each distinct word of a task's texts, in batches.
+    The tokenizer runs once for each distinct unit of a task's texts, and many units at a time.  A unit is a word, or a part of it where the
+    tokenizer always parts letters and digits from other ASCII characters.  Frequent units stay known when the store is full.
     """
 
     def __init__(self, path: str):
@@ -91,25 +100,90 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, np.ndarray] = {}
-
-    def encode(self, words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in order, and the number of ids of each word."""
-        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(range(len(keys)))
-        data = words.data.tobytes()
-        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)]
-        for k, made in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.known[keys[k]] = np.array(made.ids, np.uint32)
-        ids = [self.known[key] for key in keys]
-        counts = np.array([len(x) for x in ids], np.int64)
-        flat, start = np.concatenate([*ids, np.zeros(0, np.uint32)]), np.cumsum(counts) - counts
-        times = counts[which]
-        before = np.cumsum(times) - times
-        return flat[np.arange(times.sum()) + np.repeat(start[which] - before, times)], times
+        normal = self.tokenizer.normalizer
+        self.lower = normal is not None and normal.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        self.parts = self._parts_symbols()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a run of letters
+        if suffix and self.parts:
+            self.ends[[k for token, k in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.place: dict[int, int] = {}
+        self.keys, self.used = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.bounds, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def _parts_symbols(self) -> bool:
+        """Whether the tokenizer splits words wherever an ASCII letter or digit meets another ASCII character.
+
+        An apostrophe may stay with the letters after it."""
+        if self.tokenizer.pre_tokenizer is None:
+            return False
+        for mark in string.punctuation:
+            edges = {edge for _, span in self.tokenizer.pre_tokenizer.pre_tokenize_str(f"ab{mark}cd{mark}5{mark}{mark}e") for edge in span}
+            if not {2, 5, 6, 7} <= edges or mark != "'" and not {3, 6, 9} <= edges:
+                return False
+        return True
+
+    def units(self, data: np.ndarray, offsets: np.ndarray) -> Words:
+        """The units of a block of texts."""
+        words = split_words(data, offsets)
+        # Special strings such as <|end|> must stay whole.
+        if not self.parts or len(data) < 2 or ((data[:-1] == 60) & (data[1:] == 124)).any():
+            return words
+        letter = _ALNUM[data]
+        latin = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # U+00C0 to U+00FF but for two signs
+        letter[:-1] |= latin
+        letter[1:] |= latin
+        mark = _MARK[data]
+        cuts = np.flatnonzero(letter[:-1] & mark[1:] | mark[:-1] & letter[1:] & (data[:-1] != 39)) + 1
+        start, end = sorted_distinct(words.start, cuts), sorted_distinct(words.end, cuts)
+        return Words(data, start, end, np.searchsorted(start, offsets), offsets)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some units, one after the other, and their number for each."""
+        plain = [k for k, text in enumerate(texts) if _LETTERS.fullmatch(text)] if self.ends.any() else []
+        found: list[np.ndarray | None] = [None] * len(texts)
+        groups = [plain[k : k + JOINED] for k in range(0, len(plain), JOINED)]
+        joined = self.tokenizer.encode_batch_fast([" ".join(texts[k] for k in group) for group in groups], add_special_tokens=False)
+        for group, made in zip(groups, joined, strict=True):
+            ids = np.array(made.ids, np.uint32)
+            last = np.flatnonzero(self.ends[ids]) + 1
+            if len(last) == len(group) and last[-1] == len(ids):  # else encode them one by one
+                for k, a, b in zip(group, [0, *last[:-1].tolist()], last.tolist(), strict=True):
+                    found[k] = ids[a:b]
+        rest = [k for k, ids in enumerate(found) if ids is None]
+        for k, made in zip(rest, self.tokenizer.encode_batch_fast([texts[k] for k in rest], add_special_tokens=False), strict=True):
+            found[k] = np.array(made.ids, np.uint32)
+        return np.concatenate([*found, np.zeros(0, np.uint32)]), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _forget_rare(self) -> None:
+        """Keep the units that were used more often than half of them."""
+        keep = np.flatnonzero(self.used > np.median(self.used))
+        size = np.diff(self.bounds)[keep]
+        ends = np.cumsum(size)
+        self.flat = self.flat[np.arange(size.sum()) + np.repeat(self.bounds[keep] - ends + size, size)]
+        self.bounds, self.keys, self.used = np.concatenate(([0], ends)), self.keys[keep], np.zeros(len(keep), np.int64)
+        self.place = dict(zip(self.keys.tolist(), range(len(keep)), strict=True))
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units in order, and the number of ids of each."""
+        distinct, first, which, times = np.unique(words.hashes(lower=self.lower), return_index=True, return_inverse=True, return_counts=True)
+        if len(self.place) > KNOWN_WORDS:
+            self._forget_rare()
+        place = np.fromiter((self.place.get(key, -1) for key in distinct.tolist()), np.int64, len(distinct))
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            data = words.data.tobytes()
+            spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)
+            ids, sizes = self._encode([data[a:b].decode("utf-8", "replace") for a, b in spans])
+            place[new] = len(self.keys) + np.arange(len(new))
+            self.place.update(zip(distinct[new].tolist(), place[new].tolist(), strict=True))
+            self.keys, self.used = np.concatenate((self.keys, distinct[new])), np.concatenate((self.used, np.zeros(len(new), np.int64)))
+            self.bounds, self.flat = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes))), np.concatenate((self.flat, ids))
+        self.used[place] += times
+        place = place[which]
+        start, sizes = self.bounds[place], self.bounds[place + 1] - self.bounds[place]
+        ends = np.cumsum(sizes)
+        return self.flat[np.arange(sizes.sum()) + np.repeat(start - ends + sizes, sizes)], sizes
 
 
 @lru_cache(maxsize=1)
@@ -130,8 +204,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = _word_ids(tokenizer)
-            for at, to, words in word_blocks(batch.column(1)):
-                tokens, times = ids.encode(words, words.hashes())
+            for at, to, data, offsets in text_blocks(batch.column(1)):
+                words = ids.units(data, offsets)
+                tokens, times = ids.encode(words)
                 ends = np.concatenate(([0], np.cumsum(times)))[words.first[1:]]
                 tokens = np.insert(tokens, ends, end_id)
                 lengths = np.diff(ends, prepend=0) + 1

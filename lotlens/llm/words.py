@@ -129,6 +129,16 @@ def word_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         yield at, to, split_words(data, offsets)
 
 
+def sorted_distinct(*places: np.ndarray) -> np.ndarray:
+    """The distinct values of some arrays, in ascending order.
+
+    Sorting takes a fraction of the time of ``np.unique``, which hashes, for places that are nearly in order."""
+    merged = np.sort(np.concatenate(places), kind="stable")
+    keep = np.ones(len(merged), bool)
+    np.not_equal(merged[1:], merged[:-1], out=keep[1:])
+    return merged[keep]
+
+
 def windows(words: Words, hashes: np.ndarray, size: int, short: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words within a text.
 
