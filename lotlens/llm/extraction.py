@@ -38,6 +38,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 #: Elements that are a part of an article, never all of it.
 PARTS = INLINE | SIBLINGS | frozenset("ul ol dl table thead tbody tfoot pre blockquote section figure figcaption details h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS_IN_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 #: Share of the page's text before an element that makes it a part after the article, not one around it.
 BEFORE = 0.1
@@ -48,22 +49,28 @@ COVER = 0.8
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|([^<]+|<)", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HEADING = re.compile(r"/h[1-6]\.")
-_ARTICLE = re.compile(r"/(?:article|main)\.")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、؟]")
 
 
 class Element:
-    __slots__ = ("tag", "label", "parent", "outside", "doubtful", "depth")
+    """An element with what its own tag and those around it say."""
 
-    def __init__(self, tag: str, attributes: str, parent: Element | None):
+    __slots__ = ("tag", "parent", "path", "linked", "headed", "titled", "in_article", "in_main", "outside", "doubtful", "depth")
+
+    def __init__(self, tag: str, attributes: str, parent: Element | None, paths: dict[tuple, int]):
         names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if attributes else ""
         self.tag, self.parent = tag, parent
-        self.label = f"{parent.label if parent else ''}/{tag}.{names}"
+        #: Number of the path of tags and names from the root to here, the same for all elements that share it.
+        self.path = paths.setdefault((parent.path if parent else -1, tag, names), len(paths))
+        self.linked = tag == "a" or bool(parent and parent.linked)
+        self.headed = tag in HEADINGS or bool(parent and parent.headed)
+        self.titled = tag == "h1" or bool(parent and parent.titled)
+        self.in_article = tag == "article" or bool(parent and parent.in_article)
+        self.in_main = tag in ("article", "main") or bool(parent and parent.in_main)
         own = tag in OUTSIDE
         doubtful = tag == "form" or bool(names) and tag not in WHOLE and not OUTSIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
         # A header within an article holds its title, not the site's.
-        if tag == "header" and parent and "/article." in parent.label:
+        if tag == "header" and parent and parent.in_article:
             own = doubtful = False
         self.outside = own or bool(parent and parent.outside)
         #: The nearest element, from this one up, that is outside unless it surrounds the main text.
@@ -71,11 +78,34 @@ class Element:
         self.depth = parent.depth + 1 if parent else 0
 
 
+def totals_held(elements: list[Element], values: list[int]) -> dict[Element, int]:
+    """For every element around some nodes: the sum of the nodes' values in it.  Each element passes its sum up once."""
+    held: dict[Element, int] = {}
+    for node, value in zip(elements, values, strict=True):
+        held[node] = held.get(node, 0) + value
+        while node.parent and node.parent not in held:
+            node = node.parent
+            held[node] = 0
+    for node in sorted(held, key=lambda e: -e.depth):
+        if node.parent:
+            held[node.parent] += held[node]
+    return held
+
+
 def text_nodes(page: str) -> tuple[list[str], list[Element], list[int]]:
     """Texts of a page with their elements, and the number of the block that each is in."""
     texts, elements, blocks = [], [], []
-    here, block, at = Element("", "", None), 0, 0
-    while match := _TOKEN.match(page, at):
+    paths: dict[tuple, int] = {}
+    here, block, at = Element("", "", None, paths), 0, 0
+    last = page.rfind(">")
+    open_tags = {"": 1}
+    while at < len(page):
+        if at > last:  # no tag ends behind here: what is left is text, up to an unfinished comment
+            texts.append(html.unescape(page[at:].partition("<!--")[0]))
+            elements.append(here)
+            blocks.append(block)
+            break
+        match = _TOKEN.match(page, at)
         at = match.end()
         closing, tag, attributes, text = match.groups()
         if text is not None:
@@ -86,17 +116,20 @@ def text_nodes(page: str) -> tuple[list[str], list[Element], list[int]]:
             tag = tag.lower()
             block += tag not in INLINE
             if closing:
-                node = here
-                while node.parent and node.tag != tag:
-                    node = node.parent
-                if node.parent:
-                    here = node.parent
+                if open_tags.get(tag):  # else it ends nothing
+                    while here.tag != tag:
+                        open_tags[here.tag] -= 1
+                        here = here.parent
+                    open_tags[tag] -= 1
+                    here = here.parent
                 continue
             if tag in SIBLINGS or tag in BLOCKS_IN_P:
                 node = here
                 while node.parent and (node.tag in INLINE or node.tag in ("p", tag) and node.tag in SIBLINGS):
                     if node.tag in SIBLINGS and (node.tag == tag or tag in BLOCKS_IN_P):
-                        here = node.parent
+                        while here is not node.parent:
+                            open_tags[here.tag] -= 1
+                            here = here.parent
                         break
                     node = node.parent
             if tag in VOID or attributes.endswith("/") and tag not in INLINE and tag not in BLOCKS_IN_P:
@@ -105,7 +138,8 @@ def text_nodes(page: str) -> tuple[list[str], list[Element], list[int]]:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
                 continue
-            here = Element(tag, attributes, here)
+            here = Element(tag, attributes, here, paths)
+            open_tags[tag] = open_tags.get(tag, 0) + 1
     return texts, elements, blocks
 
 
@@ -116,7 +150,7 @@ def _inside(texts: list[str], elements: list[Element]) -> list[int]:
     other text comes before it, as an article does before its comments, or an article element stands beside it.
     Links do not count as text here, nor do headings before it.
     """
-    sizes = [0 if e.outside or "/a." in e.label else len(t.strip()) for t, e in zip(texts, elements, strict=True)]
+    sizes = [0 if e.outside or e.linked else len(t.strip()) for t, e in zip(texts, elements, strict=True)]
     total = sum(sizes)
     held: dict[Element, list[int]] = {}  # size and first node
     for k, (size, element) in enumerate(zip(sizes, elements, strict=True)):
@@ -134,8 +168,8 @@ def _inside(texts: list[str], elements: list[Element]) -> list[int]:
 
     for node, (size, first) in sorted(held.items(), key=lambda x: x[0].depth):
         if 2 * size > total:  # such elements lie within each other
-            before = sum(n for n, e in zip(sizes[:first], elements, strict=False) if n and not _HEADING.search(e.label) and is_inside(e))
-            beside = not _ARTICLE.search(node.label) and any(n and _ARTICLE.search(e.label) and is_inside(e) for n, e in zip(sizes, elements, strict=True))
+            before = sum(n for n, e in zip(sizes[:first], elements, strict=False) if n and not e.headed and is_inside(e))
+            beside = not node.in_main and any(n and e.in_main and is_inside(e) for n, e in zip(sizes, elements, strict=True))
             if beside or before >= BEFORE * total:
                 break
             around.add(node)
@@ -144,11 +178,10 @@ def _inside(texts: list[str], elements: list[Element]) -> list[int]:
 
 def _content_nodes(texts: list[str], elements: list[Element]) -> np.ndarray:
     """Select nodes by the smoothed and fused weights of their tag paths."""
-    paths = {}
-    path = np.array([paths.setdefault(e.label, len(paths)) for e in elements])
+    paths, path = np.unique([e.path for e in elements], return_inverse=True)
     length = np.array([len(t.strip()) for t in texts], float)
     marks = np.array([len(_PUNCTUATION.findall(t)) for t in texts], float)
-    linked = np.array([n if "/a." in e.label else 0 for n, e in zip(length, elements, strict=True)])
+    linked = np.array([n if e.linked else 0 for n, e in zip(length, elements, strict=True)])
     nodes, chars, points, links = (np.bincount(path, x, len(paths)) for x in (length > 0, length, marks, linked))
     nodes, chars = np.maximum(nodes, 1), np.maximum(chars, 1e-9)
     weight = np.sqrt(chars / nodes * (1 + points / nodes))[path]
@@ -160,10 +193,16 @@ def _content_nodes(texts: list[str], elements: list[Element]) -> np.ndarray:
     return (mean >= THRESHOLD * np.average(fused, weights=length))[path] & (length > 0)
 
 
-def _is_in(node: Element, element: Element) -> bool:
-    while node.depth > element.depth:
-        node = node.parent
-    return node is element
+def _under(element: Element, elements: list[Element]) -> list[bool]:
+    """Which of some elements are the given one or in it."""
+    known: dict[Element | None, bool] = {None: False, element: True}
+    for node in elements:
+        way = []
+        while node not in known:
+            way.append(node)
+            node = node.parent
+        known.update(dict.fromkeys(way, known[node]))
+    return [known[node] for node in elements]
 
 
 def _article(core: Element, content: list[Element]) -> Element:
@@ -174,7 +213,8 @@ def _article(core: Element, content: list[Element]) -> Element:
     for tag in ("article", "main"):
         if named := [e for e in around if e.tag == tag]:
             return named[-1]
-    return next(e for e in around if all(_is_in(node, e) for node in content))
+    held = totals_held(content, [1] * len(content))
+    return next(e for e in around if held.get(e) == len(content))
 
 
 def main_text(page: str | None) -> str:
@@ -184,22 +224,16 @@ def main_text(page: str | None) -> str:
     texts, elements, blocks = ([x[k] for k in inside] for x in (texts, elements, blocks))
     if not any(t.strip() for t in texts):
         return ""
-    held: dict[int, list] = {}
-    total = 0
     content = np.flatnonzero(_content_nodes(texts, elements))
-    for k in content:
-        size, node = len(texts[k].strip()), elements[k]
-        total += size
-        while node:
-            held.setdefault(id(node), [node, 0])[1] += size
-            node = node.parent
-    core = max((x for x in held.values() if x[1] >= COVER * total), key=lambda x: (x[0].depth, x[1]))[0]
+    chosen = [len(texts[k].strip()) for k in content]
+    held, least = totals_held([elements[k] for k in content], chosen), COVER * sum(chosen)
+    core = max((x for x in held.items() if x[1] >= least), key=lambda x: (x[0].depth, x[1]))[0]
     while core.tag in INLINE or core.tag in SIBLINGS:  # a lone paragraph's neighbours belong to it
         core = core.parent
     part = core
     while core.tag in PARTS:
         core = core.parent
-    article = _article(core, [elements[k] for k in content] + [e for t, e in zip(texts, elements, strict=True) if "/h1." in e.label and t.strip()])
+    article = _article(core, [elements[k] for k in content] + [e for t, e in zip(texts, elements, strict=True) if e.titled and t.strip()])
     # Without an article element, menus without a telling name are blocks around the core that are mostly links.
     sizes, links = Counter(), Counter()
     if core.tag in ("body", "html", ""):
@@ -207,13 +241,13 @@ def main_text(page: str | None) -> str:
     if article is not core and article.tag not in ("article", "main"):
         for text, node, block in zip(texts, elements, blocks, strict=True):
             sizes[block] += len(text.strip())
-            links[block] += len(text.strip()) if "/a." in node.label else 0
+            links[block] += len(text.strip()) if node.linked else 0
     parts: list[str] = []
     last = None
-    for text, node, block in zip(texts, elements, blocks, strict=True):
-        if 2 * links[block] > sizes[block] and not _is_in(node, core):
+    for text, block, in_core, in_article in zip(texts, blocks, _under(core, elements), _under(article, elements), strict=True):
+        if 2 * links[block] > sizes[block] and not in_core:
             continue
-        if _is_in(node, article):
+        if in_article:
             parts += [text] if block == last else [" ", text]
             last = block
     return " ".join("".join(parts).split())

@@ -61,7 +61,11 @@ def _buckets(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 
 def _log_odds(toxic: np.ndarray, clean: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Smoothed log ratio of the shares of toxic and of clean documents that have something; 0 for what none has."""
+    """Smoothed log ratio of the shares of toxic and of clean documents that have something; 0 for what none has.
+
+    Without documents of both kinds nothing tells them apart, and all are 0."""
+    if not n.all():
+        return np.zeros(len(toxic))
     share = n / n.sum()
     return np.log((toxic + share[1]) / max(n[1], 1) / ((clean + share[0]) / max(n[0], 1)))
 
@@ -188,7 +192,8 @@ def train(texts: list[str | None], labels: np.ndarray, epochs: int = EPOCHS) ->
     """Learn from labelled texts.
 
     Log odds are counted over the texts; a text's own words are counted without that text, so that
-    the network sees inputs as they will be for new ones.  It learns the window with the strongest inputs of each text, and
+    the network sees inputs as they will be for new ones.  With texts of one kind only, all others score as that kind; with none, as clean.
+     It learns the window with the strongest inputs of each text, and
     two others of each clean text.  Some clean texts are kept back, and the cut between the kinds is set on them.
     """
     labels, texts = np.asarray(labels, np.int64), np.array([*texts, None], object)[:-1]
@@ -229,9 +234,9 @@ def train(texts: list[str | None], labels: np.ndarray, epochs: int = EPOCHS) ->
     network = Network()
     if len(set(wanted)) == 2:
         _descend(network, np.array(inputs, np.float32).transpose(1, 0, 2), np.array(there).T, np.array(wanted, np.float32), epochs, rng)
-    elif wanted:
+    else:  # all texts score alike: as toxic only if all known ones are
         network.p["out"][:] = 0
-        network.p["shift"][:] = 4 if wanted[0] else -4
+        network.p["shift"][:] = 4 if wanted and wanted[0] else -4
     model = ToxicityModel(*(_log_odds(c[1], c[0], n).astype(np.float32) for c in counts), network)
     if len(set(wanted)) == 2 and len(unseen):
         toxic = np.array(wanted) == 1
