@@ -64,7 +64,7 @@ def _log_odds(toxic: np.ndarray, clean: np.ndarray, n: np.ndarray) -> np.ndarray
     """Smoothed log ratio of the shares of toxic and of clean documents that have something; 0 for what none has.
 
     Without documents of both kinds nothing tells them apart, and all are 0."""
-    if not n.all():
+    if n.min() <= 0:
         return np.zeros(len(toxic))
     share = n / n.sum()
     return np.log((toxic + share[1]) / max(n[1], 1) / ((clean + share[0]) / max(n[0], 1)))
