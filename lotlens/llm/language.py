@@ -183,8 +183,10 @@ def train_on_sample(docs: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id
     text = F.when(F.length("text") <= WINDOWS * stretch, F.col("text")).otherwise(F.array_join(pieces, " ")).alias("text")
     texts, labels = [], []
     for row in common:
-        chosen = known.where(F.col("lang") == row.lang).orderBy("order").limit(sample).select("order", text)
-        found = sorted(chosen.collect())
+        mine = known.where(F.col("lang") == row.lang)
+        # Tasks first send hashes alone, so that only texts of the sample reach the driver, however many tasks there are.
+        last = mine.select("order").orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+        found = sorted(mine.where(F.col("order") <= last).orderBy("order").limit(sample).select("order", text).collect())
         texts += [r.text for r in found]
         labels += [row.lang] * len(found)
     return train(texts, labels)
