@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.timecalc import epoch_micros, floor_div
+from lotlens.functions.timecalc import epoch_micros, floor_div, ts_literal
 from lotlens.operators.sequence import HOUR_MICROS, time_bucket
 
 
@@ -67,7 +67,8 @@ def points_in_intervals(
     The two sides may share no other column name than those of ``by``.
     """
     by = list(by)
-    first, last = (points.select(f(time)).scalar() for f in (F.min, F.max))
+    found = points.agg(F.min(time), F.max(time)).first()  # two values, as literals that reach the intervals' scan
+    first, last = (F.lit(None).cast("timestamp_ntz") if t is None else ts_literal(t) for t in found)
     near = intervals.where((F.col(begin) <= F.col(end)) & (F.col(end) >= first) & (F.col(begin) <= last))
     covered = F.sequence(time_bucket(F.greatest(F.col(begin), first), bucket_micros), time_bucket(F.least(F.col(end), last), bucket_micros))
     spread = near.withColumn("_bucket", F.explode(covered))
