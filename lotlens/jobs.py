@@ -64,6 +64,23 @@ def process_sequence(spark: SparkSession, source_dir: str, as_of: dt.datetime =
     return history.process_sequence(h, as_of)
 
 
+def upstream_lot_chain(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    places: int = history.UPSTREAM_PLACES,
+    department: str | None = None,
+    processes: list[str] | None = None,
+) -> DataFrame:
+    """``department`` and ``processes`` limit the report to some processes, of which alone it then reads the visits."""
+    (h,) = _read(spark, source_dir, "lot_history")
+    if department is not None:
+        h = history.select_department(h, department)
+    if processes is not None:
+        h = history.select_processes(h, processes)
+    return history.upstream_lot_chain(h, as_of, places)
+
+
 def lot_overview(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Writes the overview table (partitioned by department, replaced on rerun) and returns it."""
     h, p, t = _read(spark, source_dir, "lot_history", "process_master", "lot_type_master")
@@ -241,8 +258,10 @@ def _material_slots(spark: SparkSession, source_dir: str) -> DataFrame:
     return materials.material_trace(h, mu)
 
 
-def material_trace_display(spark: SparkSession, source_dir: str) -> DataFrame:
-    return materials.material_trace_display(_material_slots(spark, source_dir))
+def material_trace_display(spark: SparkSession, source_dir: str, with_notices: bool = True) -> DataFrame:
+    """Without notices, slots that hold no material are left out."""
+    shown = materials.material_trace_display(_material_slots(spark, source_dir))
+    return shown if with_notices else history.drop_placeholder_rows(shown, "mat_object", materials.NO_MATERIAL_TEXT)
 
 
 def material_trace_wide(spark: SparkSession, source_dir: str) -> DataFrame:

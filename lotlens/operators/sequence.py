@@ -208,6 +208,28 @@ def running_before(
     return joined.select(*[both(c) if c in totals else c for c in df.columns])
 
 
+def rows_before(
+    df: DataFrame, partition_cols: Sequence[str], order: Sequence[Key], places: int, columns: Sequence[str], out_col: str = "before", block_rows: int = 10_000
+) -> DataFrame:
+    """Add ``out_col``: an array of structs of ``columns`` from the up to ``places`` rows before, nearest first; empty for the first row.
+
+    ``order`` is total, and ``order[0]`` is a non-NULL timestamp.  Rows are numbered along the sequence and cut into blocks of equal
+    size; each block also receives the last ``places`` rows of the block before it, so no task holds a whole partition.
+    """
+    if not 0 < places <= block_rows:
+        raise ValueError(f"places must lie between 1 and block_rows={block_rows}")
+    parts, b, at = list(partition_cols), "_row_block", "_place"
+    numbered = running_before(df.withColumn(at, F.lit(1).cast("long")), parts, order, sums=[at])
+    numbered = numbered.withColumn(b, floor_div(F.col(at), block_rows))
+    near_end = F.col(at) >= (F.col(b) + 1) * block_rows - places
+    # The second copy is context for the next block only.
+    copies = F.when(near_end, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    spread = numbered.withColumn("_own", F.explode(copies)).withColumn(b, F.when(F.col("_own"), F.col(b)).otherwise(F.col(b) + 1))
+    earlier = Window.partitionBy(*parts, b).orderBy(at).rowsBetween(-places, -1)
+    found = F.reverse(F.collect_list(F.struct(*columns)).over(earlier))
+    return spread.withColumn(out_col, found).where("_own").select(*df.columns, out_col)
+
+
 def trailing_sum(
     df: DataFrame,
     partition_cols: Sequence[str],

@@ -27,10 +27,12 @@ from lotlens.functions.timecalc import (
 from lotlens.operators.joins import broadcast_if_small
 from lotlens.operators.latest import latest_per_group
 from lotlens.operators.ordering import VISIT_RECENCY, VISIT_SEQUENCE, Key, order_struct, window_order
-from lotlens.operators.sequence import previous_in_sequence, time_bucket
+from lotlens.operators.sequence import previous_in_sequence, rows_before, time_bucket
 from lotlens.sources.schemas import LOT, STEP
 
 HISTORY_LOOKBACK_DAYS = 100
+#: How many visits before a lot's own can have left something behind at a process.
+UPSTREAM_PLACES = 5
 
 OVERVIEW_COLUMNS = [
     "department",
@@ -136,6 +138,32 @@ def process_sequence(
     )
 
 
+def upstream_lot_chain(
+    history: DataFrame, as_of: dt.datetime, places: int = UPSTREAM_PLACES, lookback_days: int = HISTORY_LOOKBACK_DAYS
+) -> DataFrame:
+    """For every recent visit, the lots of the up to ``places`` visits before it at the same process, nearest first.
+
+    A fault that a lot leaves behind at a process can reach several lots after it, so a faulty lot is traced back along
+    this chain.  The sequence is that of ``previous_lot``, whose answer is the first lot of the chain.  A lot with several of these
+    visits is listed once for each; ``other_lots`` counts the different lots apart from the visit's own, and ``reach_hr`` is the time from
+    the farthest visit's start to this one's (NULL for the period's first visit).
+    """
+    visits = recent_visits(history, as_of, lookback_days).select(
+        "row_id", "department", "process_code", "lot_no", "start_ts", "recency_key", "order_key3", "order_key4"
+    )
+    chained = rows_before(visits, ["department", "process_code"], VISIT_SEQUENCE, places, ["lot_no", "start_ts"])
+    farthest = F.get("before", F.size("before") - 1)["start_ts"]
+    return chained.withColumn("farthest_ts", farthest).select(
+        "row_id",
+        "department",
+        "process_code",
+        "lot_no",
+        F.col("before.lot_no").alias("upstream_lots"),
+        F.size(F.array_except("before.lot_no", F.array("lot_no"))).alias("other_lots"),
+        hours_between("farthest_ts", "start_ts").alias("reach_hr"),
+    )
+
+
 def _with_recency_rank(visits: DataFrame, keys: list[str]) -> DataFrame:
     """Newest-first position in the visit sequence of each (department, process_code)."""
     b = "_bucket"

@@ -371,3 +371,37 @@ def test_positions_of_hot_groups_match_a_plain_window(spark):
     plain = df.withColumn("p", F.row_number().over(Window.partitionBy("k").orderBy("id")))
     split = position_in_group(df, ["k"], "id", out_col="p", block_ids=5_000)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_rows_before_cross_blocks(spark):
+    from lotlens.operators.ordering import Key
+    from lotlens.operators.sequence import rows_before
+
+    # Made-up sequences: a long one over many blocks and days, a short one, and a lone row.
+    counts = {"LONG": 97, "SHORT": 3, "LONE": 1}
+    rows = [(k, i, DAY + dt.timedelta(hours=7 * (i // 2))) for k, n in counts.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "k string, id long, at timestamp_ntz").repartition(5)
+    order = (Key("at", nullable=False), Key("id", nullable=False))
+    for places in (1, 4, 10):
+        got = {(r.k, r.id): [x.id for x in r.before] for r in rows_before(df, ["k"], order, places, ["id"], block_rows=10).collect()}
+        assert got == {(k, i): list(range(i - 1, max(i - places, 0) - 1, -1)) for k, i, _ in rows}
+    with pytest.raises(ValueError):
+        rows_before(df, ["k"], order, 11, ["id"], block_rows=10)
+
+
+def test_upstream_chain_of_one_process_equals_its_part_of_the_whole(spark, sf_small):
+    from lotlens import jobs
+
+    whole = jobs.upstream_lot_chain(spark, sf_small)
+    first = whole.orderBy("department", "process_code").first()
+    part = jobs.upstream_lot_chain(spark, sf_small, department=first.department.lower(), processes=[first.process_code])
+    wanted = whole.where((whole.department == first.department) & (whole.process_code == first.process_code))
+    assert part.count() and sorted(map(tuple, part.collect())) == sorted(map(tuple, wanted.collect()))
+
+
+def test_material_slots_without_notices(spark, sf_small):
+    from lotlens import jobs
+
+    shown = jobs.material_trace_display(spark, sf_small)
+    kept = jobs.material_trace_display(spark, sf_small, with_notices=False)
+    assert sorted(map(tuple, kept.collect())) == sorted(tuple(r) for r in shown.collect() if r.mat_object != materials.NO_MATERIAL_TEXT)
