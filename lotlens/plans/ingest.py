@@ -7,10 +7,14 @@ with a reason instead of the curated table.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotlens.functions.timecalc import ts_literal
 from lotlens.sources.schemas import LOT_HISTORY
 
 DATA_COLUMNS = [c for c in LOT_HISTORY.fieldNames() if c != "row_id"]
@@ -48,6 +52,37 @@ def visit_ingest(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return drop_double_posts(usable), quarantined
 
 
+def month_spans(records: DataFrame) -> list[tuple[dt.datetime, dt.datetime]]:
+    """The calendar months in which ``records`` start, successive ones joined, as (first moment, last moment).
+
+    The months are collected: there are twelve a year, however many records there are.
+    """
+    month = (F.year("start_ts") * 12 + F.month("start_ts") - 1).alias("month")
+    spans: list[list[int]] = []
+    for at in sorted(r["month"] for r in records.where("start_ts is not null").select(month).distinct().collect()):
+        if spans and spans[-1][1] == at:
+            spans[-1][1] = at + 1
+        else:
+            spans.append([at, at + 1])
+
+    def first_moment(month: int) -> dt.datetime:
+        return dt.datetime(month // 12, month % 12 + 1, 1)
+
+    def last_moment(month: int) -> dt.datetime:  # open ends are often dated December 9999, which no month follows
+        return dt.datetime.max if month == 9999 * 12 + 11 else first_moment(month + 1) - dt.timedelta(microseconds=1)
+
+    return [(first_moment(a), last_moment(b - 1)) for a, b in spans]
+
+
+def within_spans(kept: DataFrame, spans: list[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
+    """Records of ``kept`` that start in one of ``spans``.
+
+    The limits are literals on the bare column, so the reader skips files and row groups of other months.
+    """
+    inside = [(F.col("start_ts") >= ts_literal(a)) & (F.col("start_ts") <= ts_literal(b)) for a, b in spans]
+    return kept.where(reduce(Column.__or__, inside, F.lit(False)))
+
+
 def not_yet_kept(batch: DataFrame, kept: DataFrame) -> DataFrame:
     """Records of ``batch`` whose data values match no record of ``kept`` (NULL-safe)."""
     cond = [batch[c].eqNullSafe(kept[c]) for c in DATA_COLUMNS]
@@ -62,7 +97,8 @@ def history_incremental_upsert(
 
     Each batch is deduplicated, stripped of records already kept by earlier batches, and written
     as its own partition (``batch=k``); only then is the batch recorded in the commit log with
-    the highest row_id it covers (the new high-water mark).  A rerun starts after the last
+    the highest row_id it covers (the new high-water mark).  Of the curated table a batch reads only the
+    months of its own records, since equal records start at the same time.  A rerun starts after the last
     committed batch; a batch that was written but not committed is simply written again.  The
     result equals curating all records at once, whatever the batch boundaries.
     """
@@ -90,7 +126,9 @@ def history_incremental_upsert(
             fresh = drop_double_posts(usable)
             if done:
                 kept = spark.read.parquet(curated_path).where(F.col("batch").isin(sorted(done)))
-                fresh = not_yet_kept(fresh, kept)
+                fresh = not_yet_kept(fresh, within_spans(kept, month_spans(usable)))
+            # In order of start, row groups cover short times and can be skipped.
+            fresh = fresh.sortWithinPartitions("department", "start_ts")
             fresh.write.mode("overwrite").partitionBy("department").parquet(f"{curated_path}/batch={k}")
             quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/batch={k}")
             spark.createDataFrame([(k, upper)], "batch int, max_row_id long").write.mode("append").json(commits_path)
