@@ -20,8 +20,8 @@ from lotlens.operators.joins import broadcast_if_small
 #: Bits of an n-gram's hash, so the model has 2**16 entries whatever the size of the corpus.
 GRAM_BITS = 16
 GRAM = 4
-#: Lowest mean log-likelihood ratio of a kept document, in nats per n-gram.
-KEEP_FROM = -0.1
+#: Lowest mean log-likelihood ratio of a kept document, in nats per n-gram.  Good texts in a language that few trusted ones have reach -0.2.
+KEEP_FROM = -0.3
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
@@ -66,20 +66,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
     """Log of each hashed n-gram's share in the trusted documents over its share in all documents.
 
-    ``trusted`` lists the ids of trusted documents.  Shares are smoothed by one n-gram per entry;
-    without any trusted document all ratios are 0.
+    ``trusted`` lists the ids of trusted documents.  An n-gram's count in them is held against the count to expect at its share of all
+    documents, each with one more, so what few trusted documents cannot tell gives a ratio near 0; without any, all ratios are 0.
     """
     known = trusted.select(F.col(id_col).alias("doc")).where("doc is not null").distinct().withColumn("good", F.lit(True))
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(broadcast_if_small(known), "doc", "left")
     counts = texts.select("text", "good").mapInArrow(_count, "gram long, raw long, trusted long")
     rows = counts.groupBy("gram").agg(F.sum("raw"), F.sum("trusted")).collect()  # 2**GRAM_BITS rows at most
-    table = np.ones((2, 1 << GRAM_BITS))
+    raw, found = np.zeros((2, 1 << GRAM_BITS))
     for gram, *both in rows:
-        table[:, gram] += both
-    if table[1].sum() == table.shape[1]:
-        return np.zeros(table.shape[1])
-    share = table / table.sum(1, keepdims=True)
-    return np.log(share[1] / share[0])
+        raw[gram], found[gram] = both
+    expected = raw * (found.sum() / max(raw.sum(), 1))
+    return np.log((found + 1) / (expected + 1))
 
 
 def _per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
