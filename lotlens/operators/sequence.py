@@ -240,11 +240,13 @@ def trailing_sum(
     bucket_micros: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``value`` over rows of the same partition whose ``ts`` lies in
-    ``[ts - window, ts]`` (both ends included, the row itself included).
+    ``[ts - window, ts]`` (both ends included, the row itself included); NULL without a value.
 
     Rows are split into buckets at least as wide as the window; each bucket also receives copies
-    of the previous bucket's rows that can fall inside a window, so every range frame is complete
-    while no task has to hold a whole partition.
+    of the previous bucket's rows that can fall inside a window, so every window is complete
+    while no task has to hold a whole partition.  A sum is the running total up to the row less the
+    running total of what has left the window, so each row is added twice however many share a
+    window.  ``value`` is a long or a decimal, for which that difference is exact.
     """
     bucket_micros = bucket_micros or max(window_micros, 24 * HOUR_MICROS)
     if bucket_micros < window_micros:
@@ -253,15 +255,17 @@ def trailing_sum(
     parts = list(partition_cols)
     micros = "_micros"
     data = df.withColumn(micros, epoch_micros(ts)).withColumn(b, floor_div(F.col(micros), bucket_micros))
-    own = data.withColumn("_own", F.lit(True))
     # Halo: rows near the end of a bucket are copied into the next bucket as context only.
-    halo = (
-        data.where(F.col(micros) >= (F.col(b) + 1) * F.lit(bucket_micros) - F.lit(window_micros))
-        .withColumn(b, F.col(b) + 1)
-        .withColumn("_own", F.lit(False))
-    )
-    w = Window.partitionBy(*parts, b).orderBy(micros).rangeBetween(-window_micros, 0)
-    summed = own.unionByName(halo).withColumn(out_col, F.sum(value).over(w))
+    near_end = F.col(micros) >= (F.col(b) + 1) * F.lit(bucket_micros) - F.lit(window_micros)
+    copies = F.when(near_end, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    spread = data.withColumn("_own", F.explode(copies)).withColumn(b, F.when(F.col("_own"), F.col(b)).otherwise(F.col(b) + 1))
+
+    ordered = Window.partitionBy(*parts, b).orderBy(micros)
+    so_far = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    left = ordered.rangeBetween(Window.unboundedPreceding, -window_micros - 1)
+    total = F.sum(value).over(so_far) - F.coalesce(F.sum(value).over(left), F.lit(0).cast(df.schema[value].dataType))
+    any_value = F.count(value).over(so_far) > F.count(value).over(left)
+    summed = spread.withColumn(out_col, F.when(any_value, total))
     return summed.where("_own").drop("_own", micros, b)
 
 

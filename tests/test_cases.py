@@ -405,3 +405,19 @@ def test_material_slots_without_notices(spark, sf_small):
     shown = jobs.material_trace_display(spark, sf_small)
     kept = jobs.material_trace_display(spark, sf_small, with_notices=False)
     assert sorted(map(tuple, kept.collect())) == sorted(tuple(r) for r in shown.collect() if r.mat_object != materials.NO_MATERIAL_TEXT)
+
+
+def test_trailing_sums_at_window_ends_and_without_values(spark):
+    from lotlens.operators.sequence import HOUR_MICROS, trailing_sum
+
+    # Made-up visits: many starts share a window, some at its very ends, and one operator has no values at all.
+    rows = [("A", i, DAY + dt.timedelta(hours=i * 5 % 80), None if i % 7 == 0 else Decimal(i - 20)) for i in range(60)]
+    rows += [("B", 100 + i, DAY + dt.timedelta(hours=i), None) for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, id long, at timestamp_ntz, v decimal(38,6)")
+    expected = {}
+    for k, i, at, _ in rows:
+        inside = [v for k2, _, at2, v in rows if k2 == k and v is not None and at - dt.timedelta(hours=12) <= at2 <= at]
+        expected[i] = sum(inside) if inside else None
+    summed = trailing_sum(df, ["k"], "at", "v", 12 * HOUR_MICROS, "total")
+    assert {r.id: r.total for r in summed.collect()} == expected
+    assert summed.schema["total"].dataType == df.schema["v"].dataType

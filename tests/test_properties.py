@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def _plan(df) -> str:
 
 # A report over all lots must not evaluate Python per row, pair every row with every row, or pull
 # everything through one partition.  The late-visit report's only single-partition step is a window
-# over per-block maxima (one row per million records).
+# over per-block maxima (one row per hundred thousand records).
 SINGLE_PARTITION_ALLOWED = {"late_visit_report"}
 PURE_REPORTS = [
     "process_route", "previous_lot", "process_sequence", "wait_bottleneck", "step_status_summary",
@@ -108,3 +109,9 @@ def test_latest_visit_reports_read_only_their_columns(spark, sf_small, name, unu
     plan = _plan(getattr(jobs, name)(spark, sf_small))
     read_schema = plan[plan.index("ReadSchema"):].splitlines()[0]
     assert unused not in read_schema and "order_key3" not in read_schema
+
+
+def test_workload_adds_each_visit_a_fixed_number_of_times(spark, sf_small):
+    # A frame that starts at a moving bound is added up anew for every row.
+    starts = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", _plan(jobs.operator_workload(spark, sf_small)))
+    assert starts and {s.strip("$()") for s in starts} == {"unboundedpreceding"}
