@@ -16,8 +16,10 @@ bucket, so it stays small even when the detail rows are many.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -269,6 +271,23 @@ def trailing_sum(
     return summed.where("_own").drop("_own", micros, b)
 
 
+def in_blocks(df: DataFrame, order_col: str, block_rows: int, out_col: str) -> DataFrame:
+    """Add the number of each row's block: successive blocks of about ``block_rows`` rows by ``order_col``, a long.
+
+    The bounds are quantiles of the stored values, so blocks are even however densely the values lie.  Rows
+    without a value belong to no block (NULL).
+    """
+    blocks = -(-df.count() // block_rows)
+    inner = [i / blocks for i in range(1, blocks)]
+    bounds = sorted(set(df.approxQuantile(order_col, inner, 1 / (4 * blocks)))) if inner else []
+    if not bounds:
+        return df.withColumn(out_col, F.when(F.col(order_col).isNotNull(), 0.0))
+    # Doubles keep the order of longs, and longs that become the same double share a block.
+    cut = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_place", outputCol=out_col, handleInvalid="keep")
+    placed = cut.transform(df.withColumn("_place", F.col(order_col).cast("double")))
+    return placed.withColumn(out_col, F.when(F.col(order_col).isNotNull(), F.col(out_col))).drop("_place")
+
+
 def position_in_group(
     df: DataFrame, keys: Sequence[str], order_col: str, out_col: str = "position", block_ids: int = 1_000_000
 ) -> DataFrame:

@@ -17,7 +17,6 @@ from lotlens.functions.expressions import days_to_hours, days_to_hours_exact, di
 from lotlens.functions.timecalc import (
     calendar_cutoff,
     day_of,
-    floor_div,
     hours_between,
     hours_between_literal,
     micros_between,
@@ -27,7 +26,7 @@ from lotlens.functions.timecalc import (
 from lotlens.operators.joins import broadcast_if_small
 from lotlens.operators.latest import latest_per_group
 from lotlens.operators.ordering import VISIT_RECENCY, VISIT_SEQUENCE, Key, order_struct, window_order
-from lotlens.operators.sequence import previous_in_sequence, rows_before, time_bucket
+from lotlens.operators.sequence import in_blocks, previous_in_sequence, rows_before, time_bucket
 from lotlens.sources.schemas import LOT, STEP
 
 HISTORY_LOOKBACK_DAYS = 100
@@ -349,24 +348,22 @@ def wip_aging(history: DataFrame, processes: DataFrame, as_of: dt.datetime) -> D
     )
 
 
-def late_visit_report(history: DataFrame, threshold_hr: float = 1.0, bucket_rows: int = 1_000_000) -> DataFrame:
+def late_visit_report(history: DataFrame, threshold_hr: float = 1.0, bucket_rows: int = 100_000) -> DataFrame:
     """Records posted late: start more than ``threshold_hr`` before the latest start already
     posted (smaller row_id).
 
-    The running maximum over posting order is computed per row_id block and stitched with the
-    maximum of all earlier blocks, so no single task scans the whole table in order.
+    The running maximum over posting order is computed per block of about ``bucket_rows`` records
+    and stitched with the maximum of all earlier blocks, so no single task scans the whole table in order.
     """
     blk = "_block"
-    data = history.select("row_id", "department", "lot_no", "start_ts").withColumn(
-        blk, floor_div(F.col("row_id"), bucket_rows)
-    )
+    data = in_blocks(history.select("row_id", "department", "lot_no", "start_ts"), "row_id", bucket_rows, blk)
     w = Window.partitionBy(blk).orderBy("row_id").rowsBetween(Window.unboundedPreceding, -1)
     local = data.withColumn("_seen_local", F.max("start_ts").over(w))
     per_block = data.groupBy(blk).agg(F.max("start_ts").alias("_mx"))
     wb = Window.orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     # One row per block: the only global window here runs over a table of block maxima.
     before = per_block.select(blk, F.max("_mx").over(wb).alias("_seen_before"))
-    seen = local.join(before, blk, "left").withColumn(
+    seen = local.join(F.broadcast(before), blk, "left").withColumn(
         "seen_max", F.greatest("_seen_local", "_seen_before")
     )
     threshold_micros = int(threshold_hr * 3_600_000_000)

@@ -421,3 +421,21 @@ def test_trailing_sums_at_window_ends_and_without_values(spark):
     summed = trailing_sum(df, ["k"], "at", "v", 12 * HOUR_MICROS, "total")
     assert {r.id: r.total for r in summed.collect()} == expected
     assert summed.schema["total"].dataType == df.schema["v"].dataType
+
+
+def test_late_visits_with_scattered_record_ids(spark):
+    from lotlens.operators.sequence import in_blocks
+
+    # Made-up visits: ids lie far apart, with a dense run among them; every ninth visit is posted late.
+    ids = [i * 10**13 for i in range(1, 200)] + [10**15 + i for i in range(1, 100)]
+    starts = {r: DAY + dt.timedelta(minutes=7 * n - (500 if n % 9 == 0 else 0)) for n, r in enumerate(sorted(ids))}
+    df = spark.createDataFrame([(r, "MT300", "L", t) for r, t in starts.items()], "row_id long, department string, lot_no string, start_ts timestamp_ntz")
+    sizes = [r["count"] for r in in_blocks(df, "row_id", 30, "block").groupBy("block").count().collect()]
+    assert 5 <= len(sizes) <= 20 and max(sizes) <= 60
+    expected, seen = {}, None
+    for r, t in sorted(starts.items()):
+        if seen and seen - t > dt.timedelta(hours=1):
+            expected[r] = seen
+        seen = max(seen or t, t)
+    for rows in (30, 1_000):
+        assert {r.row_id: r.seen_max for r in history.late_visit_report(df, bucket_rows=rows).collect()} == expected
