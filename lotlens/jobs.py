@@ -591,7 +591,7 @@ def defect_risk_scoring(
     h, d = _read(spark, source_dir, "lot_history", "defect_log")
     mm, m = _maintenance(spark, source_dir, "machine_master", "maintenance_log")
     path = model_path or job_dir(spark, "defect_risk_model", source_dir)
-    return models.defect_risk_scoring(h, mm, m, d, as_of, model_path=path)
+    return models.defect_risk_scoring(h, mm, m, d, as_of, job_dir(spark, "defect_risk_tables", source_dir), model_path=path)
 
 
 def line_breakdown_forecast(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -18,30 +18,37 @@ from pyspark.sql import functions as F
 from lotlens.functions.timecalc import floor_div, instant_cutoff, micros_between, ts_literal
 from lotlens.operators.ordering import Key
 from lotlens.operators.sequence import asof_last
-from lotlens.plans.defects import RUN_KEYS, normalized_defects, runs_from_rows
+from lotlens.plans.defects import RUN_KEYS, normalized_defects
 from lotlens.plans.machines import breakdowns
-from lotlens.plans.run_quality import line_downtime_before_run
+from lotlens.plans.run_quality import downtime_before
 from lotlens.sources.schemas import STEP
+from lotlens.sources.sinks import write_and_reload
 
 CATEGORICAL = ["department", "process_code", "model", "group_customer", "machine_no", "emp_code", "product_type"]
 NUMERIC = ["log_input", "wait_hr", "log_down"]
 
 
-def run_features(history: DataFrame, machines: DataFrame, maintenance: DataFrame, defects: DataFrame) -> DataFrame:
-    """All runs (no cutoff, NULL keys dropped) with their start, label and features known when
-    the run started: product attributes, input, the operator and waiting time of the step's last
-    visit started by then (an as-of join), and the breakdown minutes of the machine's lines before the run."""
-    rows = normalized_defects(defects).dropna(subset=RUN_KEYS)
-    runs = runs_from_rows(rows).join(
-        rows.groupBy(*RUN_KEYS).agg(F.min("process_start_ts").alias("run_ts")), RUN_KEYS
+def labelled_runs(defects: DataFrame) -> DataFrame:
+    """All runs (no cutoff, NULL keys dropped) with a number of their own, their start and their defect quantity."""
+    runs = normalized_defects(defects).dropna(subset=RUN_KEYS).groupBy(*RUN_KEYS).agg(
+        F.min("process_start_ts").alias("run_ts"),
+        F.coalesce(F.sum(F.when(F.col("is_defect"), F.col("def_qty"))), F.lit(0)).alias("total_def_qty"),
     )
+    return runs.withColumn("run_no", F.monotonically_increasing_id())
+
+
+def run_features(runs: DataFrame, history: DataFrame, machines: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Stored ``labelled_runs`` with their label and features known when the run started: product attributes, input,
+    the operator and waiting time of the step's last visit started by then (an as-of join), and the breakdown minutes
+    of the machine's lines before the run.
+
+    Only a run's number and the columns that a feature is found by go through the as-of join and the running totals."""
     visits = history.select(
         *STEP, "row_id", "start_ts", "emp_code", "product_type",
         (F.col("waiting_days").cast("double") * 24).alias("wait_hr"),
     )
-    probes = runs.select(*RUN_KEYS, "run_ts", "total_def_qty")
     with_visit = asof_last(
-        probes,
+        runs.select("run_no", *STEP, "run_ts"),
         visits,
         by=STEP,
         probe_time="run_ts",
@@ -49,11 +56,12 @@ def run_features(history: DataFrame, machines: DataFrame, maintenance: DataFrame
         event_cols=["emp_code", "product_type", "wait_hr"],
         out_col="visit",
         strict=False,
-    )
-    down = line_downtime_before_run(defects, machines, maintenance).groupBy(*RUN_KEYS).agg(
+    ).select("run_no", "visit")
+    placed = runs.select("run_no", "department", "process_code", "machine_no", "run_ts")
+    down = downtime_before(placed, machines, maintenance).groupBy("run_no").agg(
         F.sum("bm_time_sum_min").cast("double").alias("down_min")
     )
-    feats = with_visit.join(down, RUN_KEYS, "left")
+    feats = runs.join(with_visit, "run_no").join(down, "run_no", "left")
     return feats.select(
         *RUN_KEYS,
         "run_ts",
@@ -89,22 +97,24 @@ def defect_risk_scoring(
     maintenance: DataFrame,
     defects: DataFrame,
     as_of: dt.datetime,
+    tables_path: str,
     recent_days: int = 30,
     model_path: str | None = None,
 ) -> DataFrame:
     """Risk (probability of any defect) of every run started at or after ``as_of`` minus
     ``recent_days``, from a model trained only on earlier runs.  The trained model is saved at
-    ``model_path`` when given."""
-    runs = run_features(history, machines, maintenance, defects)
+    ``model_path`` when given.
+
+    Runs and their features are written under ``tables_path`` and read back: fitting goes over them
+    many times and scoring once more, but each is worked out once."""
     split = ts_literal(instant_cutoff(as_of, recent_days))
-    # Fitting reads the features several times (indexing, then each optimiser pass): keep them until then.
-    train = runs.where(F.col("run_ts") < split).persist()
-    scored = runs.where(F.col("run_ts") >= split)
-    model = risk_pipeline().fit(train)
-    train.unpersist()
+    runs = write_and_reload(labelled_runs(defects), f"{tables_path}/runs")
+    features = run_features(runs, history, machines, maintenance).withColumn("recent", F.col("run_ts") >= split)
+    stored = write_and_reload(features, f"{tables_path}/features", ["recent"])
+    model = risk_pipeline().fit(stored.where(~F.col("recent")))
     if model_path:
         model.write().overwrite().save(model_path)
-    return score_runs(model, scored)
+    return score_runs(model, stored.where("recent"))
 
 
 def score_runs(model: PipelineModel, runs: DataFrame) -> DataFrame:

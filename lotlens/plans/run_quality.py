@@ -115,6 +115,12 @@ def line_downtime_before_run(
     runs = normalized_defects(defects).dropna(subset=RUN_KEYS).groupBy(*RUN_KEYS).agg(
         F.min("process_start_ts").alias("run_ts")
     )
+    return downtime_before(runs, machines, maintenance, days)
+
+
+def downtime_before(runs: DataFrame, machines: DataFrame, maintenance: DataFrame, days: int = DOWNTIME_DAYS) -> DataFrame:
+    """The figures of ``line_downtime_before_run`` for given runs: rows with ``department``, ``process_code``,
+    ``machine_no`` and ``run_ts``, whose columns are all kept."""
     lines = machines.select("department", F.col("machine_name").alias("machine_no"), "process_code", "lineinfo_id").distinct()
     probes = runs.join(broadcast_if_small(lines), ["department", "machine_no", "process_code"], "left")
     # A breakdown counts for runs after it was both requested and over, until ``days`` days after the request.
@@ -130,8 +136,7 @@ def line_downtime_before_run(
     )
     any_breakdown = F.col("bm_count") > 0
     return summed.select(
-        *RUN_KEYS,
-        "run_ts",
+        *runs.columns,
         "lineinfo_id",
         F.when(any_breakdown, F.col("bm_time_sum_min")).alias("bm_time_sum_min"),
         F.when(any_breakdown, F.col("bm_count")).alias("bm_count"),

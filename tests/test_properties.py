@@ -115,3 +115,9 @@ def test_workload_adds_each_visit_a_fixed_number_of_times(spark, sf_small):
     # A frame that starts at a moving bound is added up anew for every row.
     starts = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", _plan(jobs.operator_workload(spark, sf_small)))
     assert starts and {s.strip("$()") for s in starts} == {"unboundedpreceding"}
+
+
+def test_risk_scores_come_from_stored_features(spark, sf_small):
+    # Scoring must not work out again what fitting has used.
+    plan = _plan(jobs.defect_risk_scoring(spark, sf_small))
+    assert "Window" not in plan and "defect_log" not in plan
