@@ -293,20 +293,20 @@ def position_in_group(
 ) -> DataFrame:
     """Add the 1-based position of each row within ``keys`` by ``order_col``, a unique long.
 
-    Rows are numbered inside blocks of ``block_ids`` consecutive values, and each block adds the rows
-    of the group's earlier blocks.  As values are unique, no task numbers more than ``block_ids``
-    rows of a group, however large the group is.
+    Rows are numbered inside blocks of about ``block_ids`` rows that follow each other by ``order_col``, and each block adds
+    the rows of the group's earlier blocks.  So no task numbers more than one block of a group, however
+    large the group is, and only groups that reach into several blocks have anything to add.
     """
     keys = list(keys)
     b = "_block"
-    data = df.withColumn(b, floor_div(F.col(order_col), block_ids))
+    data = in_blocks(df, order_col, block_ids, b)
     local = data.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, b).orderBy(order_col)))
     counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_c"))
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, b, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
+    offsets = counts.select(*keys, b, F.sum("_c").over(earlier).alias("_before")).where(F.col("_before").isNotNull())
     return (
-        local.join(offsets, [*keys, b])
-        .withColumn(out_col, (F.col("_local") + F.col("_before")).cast("int"))
+        local.join(offsets, [*keys, b], "left")
+        .withColumn(out_col, (F.col("_local") + F.coalesce("_before", F.lit(0))).cast("int"))
         .select(*df.columns, out_col)
     )
 

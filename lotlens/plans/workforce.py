@@ -3,7 +3,7 @@
 The handover report is an as-of join (the operator's last run before the lot).  Written as an
 inequality join it would pair every visit with every earlier visit of the same process; here it
 is an interleaved sequence per (department, process, operator) with the last run carried forward,
-split into hour buckets so a busy operator does not end up in one task.
+split into weeks so a busy operator does not end up in one task.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from lotlens.plans.history import HISTORY_LOOKBACK_DAYS, recent_visits
 from lotlens.sources.schemas import STEP
 
 RUN_ORDER = (Key("start_ts", nullable=False), Key("row_id", nullable=False))
+#: An operator runs one process a few times a day at most, but for the busiest; shorter buckets would hold single runs.
+HANDOVER_BUCKET = 7 * 24 * HOUR_MICROS
 
 
 def operator_handover(
@@ -59,6 +61,7 @@ def operator_handover(
         event_cols=["start_ts", "row_id", "run_lot_no"],
         out_col="run",
         strict=True,
+        bucket_micros=HANDOVER_BUCKET,
     ).where(F.col("run").isNotNull())
     winner = matched.groupBy(*STEP).agg(
         F.max(

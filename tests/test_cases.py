@@ -371,6 +371,8 @@ def test_positions_of_hot_groups_match_a_plain_window(spark):
     plain = df.withColumn("p", F.row_number().over(Window.partitionBy("k").orderBy("id")))
     split = position_in_group(df, ["k"], "id", out_col="p", block_ids=5_000)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    in_many_blocks = position_in_group(df, ["k"], "id", out_col="p", block_ids=40)
+    assert sorted(map(tuple, in_many_blocks.collect())) == sorted(map(tuple, plain.collect()))
 
 
 def test_rows_before_cross_blocks(spark):
