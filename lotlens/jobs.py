requested_lot_audit: find the requested lots' rows once and score only those lots

Symptom: an audit of a few lots read the plant tables over and over and worked out the scorecard of every lot.
Evidence: on 0.13 GB of tables it read 37.9 million rows, shuffled 790 MB and took 1,068 CPU seconds a GB.
Fix: the requested lots' rows are written once and read by the reports and the scorecard; only previous lots, handovers and operator experience go through all visits, and report rows are counted in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1678 -> 874 s, shuffle 7.69 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.56 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 783 -> 375 MB; at 6 GB of input CPU 7996 -> 2832 s, shuffle 50.73 -> 14.34 GB, spill 3.42 -> 0.00 GB, read 35.74 -> 22.82 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 841 -> 510 MB; with hot keys, at 1 GB of input CPU 1653 -> 788 s, shuffle 6.87 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.51 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 766 -> 376 MB.

@@ -421,8 +421,10 @@ def requested_lot_audit(
     root = output or job_dir(spark, "requested_lot_audit", source_dir)
     validated = requests.validate_requests(r)
     requests.rejected(validated).write.mode("overwrite").parquet(f"{root}/quarantine")
-    written = audit.write_reports(audit.reports_of_lots(tables, requests.requested_lots(validated), as_of), root)
-    return audit.requested_lot_audit(validated, tables, written, as_of)
+    lots = requests.requested_lots(validated)
+    of_lots = audit.rows_of_lots(tables, lots, f"{root}/requested")
+    written = audit.write_reports(audit.reports_of_lots(tables, of_lots, lots, as_of), root)
+    return audit.requested_lot_audit(validated, tables, of_lots, written, as_of)
 
 
 def unmatched_lot_records(spark: SparkSession, source_dir: str) -> DataFrame:

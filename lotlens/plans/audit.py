@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from lotlens.plans import defects, history, machines, materials, workforce
 from lotlens.plans.requests import VALID
 from lotlens.plans.scorecard import SCORECARD_COLUMNS, lot_scorecard
 from lotlens.sources.schemas import LOT
-from lotlens.sources.sinks import read_table, write_table
+from lotlens.sources.sinks import read_table, write_and_reload, write_table
 
 #: Each report's column of lot numbers and the summary's column for its rows.
 REPORTS = {
@@ -23,26 +24,40 @@ REPORTS = {
     "defect_breakdown": ("lot_no", "defect_rows"),
 }
 
+#: Tables with rows of single lots.
+LOT_TABLES = ("lot_history", "material_usage", "defect_log")
 
-def reports_of_lots(tables: dict[str, DataFrame], lots: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
+
+def rows_of_lots(tables: dict[str, DataFrame], lots: DataFrame, root: str) -> dict[str, DataFrame]:
+    """The rows of ``lots`` (department, lot_no) in each of ``LOT_TABLES``, written under ``root`` and read back.
+
+    The reports and the scorecard read these rows many times, but the whole tables are searched for them once.
+    """
+    return {
+        name: write_and_reload(history.select_lots(tables[name], lots), f"{root}/{name}", partition_by=())
+        for name in LOT_TABLES
+    }
+
+
+def reports_of_lots(
+    tables: dict[str, DataFrame], of_lots: dict[str, DataFrame], lots: DataFrame, as_of: dt.datetime
+) -> dict[str, DataFrame]:
     """The lot reports' rows of ``lots`` (department, lot_no), exactly as in the full reports.
 
-    Previous lots and handovers depend on other lots, so they are selected after the computation;
-    the other reports only read the rows of ``lots``.
+    Previous lots and handovers are found among the visits of all lots; the other reports only read
+    ``of_lots``, the rows of ``lots``.
     """
     visits = tables["lot_history"]
-    own = history.select_lots(visits, lots)
-    used = history.select_lots(tables["material_usage"], lots)
-    reported = history.select_lots(tables["defect_log"], lots)
+    own = of_lots["lot_history"]
     return {
         "lot_overview": history.lot_overview(own, tables["process_master"], tables["lot_type_master"]),
         "previous_lot": history.select_lots(history.previous_lot(visits, as_of), lots, "current_lotno"),
-        "operator_handover": history.select_lots(workforce.operator_handover(visits, as_of), lots, "current_op_lotno"),
+        "operator_handover": workforce.operator_handover(visits, as_of, reported=own),
         "machine_downtime": machines.machine_downtime(
-            visits, tables["machine_master"], tables["maintenance_log"], as_of, lots=lots
+            own, tables["machine_master"], tables["maintenance_log"], as_of, lots=lots
         ),
-        "material_trace": materials.material_trace(own, used),
-        "defect_breakdown": defects.defect_breakdown(reported, as_of),
+        "material_trace": materials.material_trace(own, of_lots["material_usage"]),
+        "defect_breakdown": defects.defect_breakdown(of_lots["defect_log"], as_of),
     }
 
 
@@ -57,28 +72,34 @@ def write_reports(reports: dict[str, DataFrame], root: str) -> dict[str, DataFra
 
 
 def requested_lot_audit(
-    validated: DataFrame, tables: dict[str, DataFrame], written: dict[str, DataFrame], as_of: dt.datetime
+    validated: DataFrame,
+    tables: dict[str, DataFrame],
+    of_lots: dict[str, DataFrame],
+    written: dict[str, DataFrame],
+    as_of: dt.datetime,
 ) -> DataFrame:
     """One row per validly requested lot: how often it was requested, whether it exists, its
-    scorecard and its number of rows in each written report."""
+    scorecard and its number of rows in each written report.  ``of_lots`` holds the requested lots' rows."""
     asked = (
         validated.where(F.col("verdict") == F.lit(VALID))
         .groupBy(F.col("department_key").alias("department"), F.col("lot_key").alias("lot_no"))
         .agg(F.count(F.lit(1)).alias("requests"))
     )
     card = lot_scorecard(
-        tables["lot_history"],
+        of_lots["lot_history"],
         tables["machine_master"],
         tables["maintenance_log"],
-        tables["material_usage"],
-        tables["defect_log"],
+        of_lots["material_usage"],
+        of_lots["defect_log"],
         as_of,
+        all_visits=tables["lot_history"],
+    )
+    audit = asked.join(card.withColumn("found", F.lit(True)), LOT, "left")
+    lot_of_row = [written[name].select("department", F.col(lot).alias("lot_no"), F.lit(name).alias("report")) for name, (lot, _) in REPORTS.items()]
+    counts = functools.reduce(DataFrame.unionByName, lot_of_row).groupBy(*LOT).agg(
+        *[F.count(F.when(F.col("report") == name, 1)).alias(rows) for name, (_, rows) in REPORTS.items()]
     )
-    audit = asked.join(history.select_lots(card, asked).withColumn("found", F.lit(True)), LOT, "left")
-    for name, (lot, rows) in REPORTS.items():
-        counts = written[name].groupBy("department", F.col(lot).alias("lot_no")).agg(F.count(F.lit(1)).alias(rows))
-        audit = audit.join(counts, LOT, "left")
-    return audit.select(
+    return audit.join(counts, LOT, "left").select(
         *LOT,
         "requests",
         F.coalesce("found", F.lit(False)).alias("found"),

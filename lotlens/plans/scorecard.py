@@ -43,8 +43,13 @@ def lot_scorecard(
     materials: DataFrame,
     defects: DataFrame,
     as_of: dt.datetime,
+    all_visits: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per lot of the history, combining all factors at ``as_of``."""
+    """One row per lot of the history, combining all factors at ``as_of``.
+
+    When ``history``, ``materials`` and ``defects`` hold the rows of some lots only, ``all_visits`` gives the visits
+    of all lots, from which an operator's experience is counted.
+    """
     # One top-1 aggregation serves both the hours and the bottleneck.
     latest = history_reports.latest_visits(history, ["actual_days", "waiting_days"])
     route = latest.groupBy(*LOT).agg(
@@ -56,12 +61,11 @@ def lot_scorecard(
         *LOT, F.col("process_code").alias("bottleneck_process")
     )
 
-    flagged = (
-        workforce.operator_experience(history, as_of)
-        .where("flagged")
-        .groupBy(*LOT)
-        .agg(F.count(F.lit(1)).alias("flagged_operator_visits"))
-    )
+    if all_visits is None:
+        experience = workforce.operator_experience(history, as_of)
+    else:
+        experience = history_reports.select_lots(workforce.operator_experience(all_visits, as_of), history)
+    flagged = experience.where("flagged").groupBy(*LOT).agg(F.count(F.lit(1)).alias("flagged_operator_visits"))
 
     stats = machine_reports.line_downtime(maintenance, as_of)
     lines = machines.select(*machine_reports.MACHINE_KEY, "lineinfo_id").distinct().join(stats, "lineinfo_id")

@@ -31,6 +31,7 @@ def operator_handover(
     as_of: dt.datetime,
     lookback_days: int = HISTORY_LOOKBACK_DAYS,
     aligned_gap: bool = False,
+    reported: DataFrame | None = None,
 ) -> DataFrame:
     """Per lot step: what the step's operators last ran at that process before the lot.
 
@@ -39,12 +40,13 @@ def operator_handover(
     The latest candidate wins (ties to the highest row_id); it may be an earlier visit of the same
     lot.  ``previous_op_date`` is the start of that operator's run just before the winner and the
     gap runs from it to T; with ``aligned_gap`` both are measured from the winner itself.
-    Steps without a candidate give no row.
+    Steps without a candidate give no row.  With ``reported``, all visits of some lots, only those
+    lots' steps are reported; candidates still come from ``history``.
     """
     by = ["department", "process_code", "emp_code"]
     # One hash aggregation per (step, operator) — NULL operators included, since they still count
     # for the step's last start — then the step's last start over its few operator rows.
-    per_operator = history.groupBy(*STEP, "emp_code").agg(F.max("start_ts").alias("_last"))
+    per_operator = (history if reported is None else reported).groupBy(*STEP, "emp_code").agg(F.max("start_ts").alias("_last"))
     probes = per_operator.withColumn("step_ts", F.max("_last").over(Window.partitionBy(*STEP))).where(
         F.col("emp_code").isNotNull()
         # A step that last started before the oldest candidate has none.
