@@ -331,7 +331,7 @@ def asof_with_predecessor(
 
     Probes and events form one ordered stream per (group, time bucket); a single pass computes
     each event's in-bucket predecessor and each probe's in-bucket match.  Bucket boundaries are
-    stitched from one row per non-empty bucket, so the events are shuffled once.
+    stitched from one row per non-empty bucket, which takes the events alone.
     """
     ts = event_order[0].name
     rest_keys = list(event_order[1:])
@@ -377,11 +377,14 @@ def asof_with_predecessor(
     ).withColumn("_in_bucket", F.last("_ev", ignorenulls=True).over(upto))
 
     # One row per non-empty event bucket: its last event, with the predecessor filled from the
-    # previous non-empty bucket when the last event was also the bucket's first.
+    # previous non-empty bucket when the last event was also the bucket's first.  Probes have no part in it.
+    in_order = Window.partitionBy(*by, b).orderBy("_t", F.col("_ord").asc_nulls_last())
+    event = F.struct(F.col("_payload").alias("p"), F.col("_prev_t").alias("prev"), F.col("_t").alias("t"))
     last_in_bucket = (
-        stepped.where(is_event)
+        ev.withColumn(b, time_bucket("_t", bucket_micros))
+        .withColumn("_prev_t", F.lag("_t").over(in_order))
         .groupBy(*by, b)
-        .agg(F.max(F.struct(F.struct(F.col("_t"), F.col("_ord")).alias("k"), F.col("_ev").alias("e"))).alias("_m"))
+        .agg(F.max(F.struct(F.struct(F.col("_t"), F.col("_ord")).alias("k"), event.alias("e"))).alias("_m"))
         .select(*by, b, F.col("_m.e").alias("_e"))
     )
     wb = Window.partitionBy(*by).orderBy(b)

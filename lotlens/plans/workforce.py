@@ -44,14 +44,14 @@ def operator_handover(
     lots' steps are reported; candidates still come from ``history``.
     """
     by = ["department", "process_code", "emp_code"]
-    # One hash aggregation per (step, operator) — NULL operators included, since they still count
-    # for the step's last start — then the step's last start over its few operator rows.
-    per_operator = (history if reported is None else reported).groupBy(*STEP, "emp_code").agg(F.max("start_ts").alias("_last"))
-    probes = per_operator.withColumn("step_ts", F.max("_last").over(Window.partitionBy(*STEP))).where(
-        F.col("emp_code").isNotNull()
-        # A step that last started before the oldest candidate has none.
-        & since("step_ts", calendar_cutoff(as_of, lookback_days))
-    ).select(*STEP, "step_ts", "emp_code")
+    # Visits without an operator still count for the step's last start.
+    steps = (history if reported is None else reported).groupBy(*STEP).agg(
+        F.max("start_ts").alias("step_ts"), F.collect_set("emp_code").alias("operators")
+    )
+    # A step that last started before the oldest candidate has none.
+    probes = steps.where(since("step_ts", calendar_cutoff(as_of, lookback_days))).select(
+        *STEP, "step_ts", F.explode("operators").alias("emp_code")
+    )
     runs = recent_visits(history, as_of, lookback_days).where(F.col("emp_code").isNotNull())
     runs = runs.select("row_id", *by, F.col("lot_no").alias("run_lot_no"), "start_ts")
     matched = asof_with_predecessor(

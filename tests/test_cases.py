@@ -7,11 +7,13 @@ and day inside the look-back.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 from decimal import Decimal
 
 import pytest
 
-from lotlens.plans import defects, history, machines, materials, requests, workforce
+from lotlens.plans import defects, history, machines, materials, requests, run_quality, workforce
 from lotlens.sources.schemas import (
     DEFECT_LOG,
     LOT_HISTORY,
@@ -441,3 +443,27 @@ def test_late_visits_with_scattered_record_ids(spark):
         seen = max(seen or t, t)
     for rows in (30, 1_000):
         assert {r.row_id: r.seen_max for r in history.late_visit_report(df, bucket_rows=rows).collect()} == expected
+
+
+def test_handover_matches_brute_force_over_several_weeks(spark):
+    # Made-up visits: missing operators, equal starts, a visit posted twice, operators who pause for weeks.
+    rng = random.Random(3)
+    rows = [visit(i, lot=f"L{rng.randrange(25)}", emp_code=rng.choice(["E1", "E2", "E3", None]), start=DAY - dt.timedelta(days=rng.choice([0, 1, 9, 30, 31]), hours=rng.randrange(4)))
+            for i in range(90)]
+    rows.append(rows[40])
+    ran = [(r["start_ts"], r["row_id"], r["emp_code"], r["lot_no"]) for r in rows if r["emp_code"]]
+    expected = {}
+    for lot in {r["lot_no"] for r in rows}:
+        own = [r for r in rows if r["lot_no"] == lot]
+        last = max(r["start_ts"] for r in own)
+        if before := [v for v in ran if v[0] < last and v[2] in {r["emp_code"] for r in own}]:
+            won = max(before)
+            earlier = sorted(v for v in ran if v[2] == won[2])
+            place = len(earlier) - 1 - earlier[::-1].index(won)
+            expected[lot] = (won[2], won[3], last, earlier[place - 1][0] if place else None)
+    handovers = workforce.operator_handover(frame(spark, LOT_HISTORY, rows), AS_OF)
+    got = {r["current_op_lotno"]: (r["emp_code"], r["previous_op_lotno"], r["current_op_date"], r["previous_op_date"]) for r in handovers.collect()}
+    assert len(got) > 15 and got == expected
+    # A step's last start and its operators come from one aggregation, so no window goes over steps.
+    windows = [line for line in handovers._jdf.queryExecution().optimizedPlan().toString().splitlines() if " Window " in line or "- Window" in line]
+    assert windows and not [line for line in windows if "lot_no#" in line.split("windowspecdefinition(")[1].split("specifiedwindowframe")[0]]
